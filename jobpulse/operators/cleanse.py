@@ -23,7 +23,9 @@ def decode_value(value: Column, fields) -> list[Column]:
     row of nulls; a field whose value does not fit its type is null alone.
     """
     text = value.cast("string")
-    return json_fields(text, fields, valid=F.is_valid_utf8(text))
+    # from_json reads a top-level array as a struct, so the shape is tested as well.
+    valid = F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
+    return json_fields(text, fields, valid=valid)
 
 
 def parse_postings(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
