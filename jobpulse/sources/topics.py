@@ -60,7 +60,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             .load()
         )
         return _from_kafka(df)
-    return spark.read.schema(MESSAGE_DDL).parquet(topic.path)
+    return spark.read.schema(MESSAGE_DDL).option("recursiveFileLookup", "true").parquet(topic.path)
 
 
 def read_topic_stream(
@@ -80,17 +80,23 @@ def read_topic_stream(
             .load()
         )
         return _from_kafka(df)
-    reader = spark.readStream.schema(MESSAGE_DDL)
+    reader = spark.readStream.schema(MESSAGE_DDL).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(topic.path)
 
 
-def _with_log_columns(messages: DataFrame) -> DataFrame:
-    """Give new messages a partition, an offset unique within the write and a time."""
+# Offsets of a folder topic written by a stream: the micro-batch id in the high
+# bits, Spark's per-write row id (partition id and row number) in the low bits.
+BATCH_OFFSET_SHIFT = 42
+
+
+def _with_log_columns(messages: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give new messages a partition, an offset unique within the topic and a time."""
+    base = F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_OFFSET_SHIFT)
     return messages.select(
         F.spark_partition_id().alias("topic_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
+        (base + F.monotonically_increasing_id()).alias("msg_offset"),
         F.current_timestamp().alias("msg_timestamp"),
         F.col("msg_key").cast("binary").alias("msg_key"),
         F.col("msg_value").cast("binary").alias("msg_value"),
@@ -116,11 +122,20 @@ def publish_messages(messages: DataFrame, topic: Topic) -> None:
     _with_log_columns(messages).write.mode("append").parquet(topic.path)
 
 
+def _folder_batch_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed micro-batch rewrites its own folder, so it adds nothing twice.
+        _with_log_columns(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+
+    return write
+
+
 def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
     """A stream writer appending ``(msg_key, msg_value)`` rows to the topic.
 
-    Both sinks are exactly-once for the folder (its commit log) and at-least-once
-    for Kafka, resuming from ``checkpoint``.
+    The folder sink is exactly-once (each micro-batch owns one sub-folder that a
+    replay rewrites); the Kafka sink is at-least-once.  Both resume from
+    ``checkpoint``.
     """
     if topic.is_kafka:
         return (
@@ -132,9 +147,8 @@ def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> D
             .option("checkpointLocation", checkpoint)
         )
     return (
-        _with_log_columns(messages)
-        .writeStream.format("parquet")
-        .option("path", topic.path)
+        messages.select("msg_key", "msg_value")
+        .writeStream.foreachBatch(_folder_batch_writer(topic.path))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
