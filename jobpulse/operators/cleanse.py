@@ -67,11 +67,21 @@ def raw_salary_tier(messages: DataFrame) -> DataFrame:
     return parsed.select("topic_partition", "msg_offset", avg.alias("raw_average"), salary_tier(avg).alias("tier"))
 
 
+def cleansed_message_value() -> Column:
+    """The JSON value of a cleansed posting; null fields are omitted."""
+    return F.to_json(F.struct(*CLEANSED_COLUMNS)).cast("binary")
+
+
+def raw_message_value(columns) -> Column:
+    """The JSON value of a file row: every column, nulls written explicitly."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary")
+
+
 def encode_cleansed_messages(cleansed: DataFrame) -> DataFrame:
     """Cleansed postings as unkeyed JSON messages; null fields are omitted."""
     return cleansed.select(
         F.lit(None).cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*CLEANSED_COLUMNS)).cast("binary").alias("msg_value"),
+        cleansed_message_value().alias("msg_value"),
     )
 
 
@@ -83,7 +93,7 @@ def encode_raw_messages(rows: DataFrame, key: str = "list_id", columns: tuple[st
     columns = columns or tuple(rows.columns)
     return rows.select(
         F.col(key).cast("string").cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
+        raw_message_value(columns).alias("msg_value"),
     )
 
 
