@@ -16,3 +16,11 @@ Sub-packages:
 """
 
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Spark tasks (pandas UDFs, per-file parsers) are
+# shipped with their code, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
