@@ -59,6 +59,9 @@ def _loose_names(values: pd.Series) -> pd.Series:
     return values.map(_loose_name)
 
 
+_loose_names_in_place = _loose_names.asNondeterministic()
+
+
 def company_key(col: Column) -> Column:
     """Company name compared loosely: Unicode NFC, outer white space removed, lower case.
 
@@ -66,4 +69,6 @@ def company_key(col: Column) -> Column:
     so this runs in an Arrow-batched pandas UDF; callers apply it to the distinct
     raw names after a first aggregation, so it never sees the full table.
     """
-    return _loose_names(col)
+    # Marked non-deterministic only so the optimizer keeps it where it is placed:
+    # a filter on its result must not be pushed below the aggregation into the scan.
+    return _loose_names_in_place(col)
