@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON number in the literal form allowed by RFC 8259.
@@ -64,3 +64,37 @@ def json_fields(
             value = F.when(valid, value)
         out.append(value.alias(name))
     return out
+
+
+def with_json_fields(
+    df: DataFrame,
+    raw: Column,
+    fields: Sequence[tuple[str, str]],
+    valid: Column | None = None,
+) -> DataFrame:
+    """``df`` plus one column per field of the JSON object in ``raw`` (see ``json_fields``).
+
+    The text is parsed once into a struct column of its own projection.  The
+    optimizer does not inline an expensive expression that is used many times,
+    so every field reads that one parsed struct instead of parsing again inside
+    each conditional branch.
+    """
+    ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in fields)
+    staged = df.withColumns(
+        {
+            "_json_raw": raw,
+            "_json_parsed": F.from_json(raw, ddl),
+            "_json_ok": valid if valid is not None else F.lit(True),
+        }
+    )
+    text, parsed, ok = F.col("_json_raw"), F.col("_json_parsed"), F.col("_json_ok")
+    columns = {}
+    for name, dtype in fields:
+        value = parsed.getField(name)
+        if dtype == "string":
+            value = _exact_text(text, value, name)
+        elif dtype in ("float", "double"):
+            quoted = text.rlike('"' + name + r'"\s*:\s*"')
+            value = F.when(F.isnan(value) & quoted, F.lit(None).cast(dtype)).otherwise(value)
+        columns[name] = F.when(ok, value)
+    return staged.withColumns(columns).drop("_json_raw", "_json_parsed", "_json_ok")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.json_fields import json_fields, utf8_text
+from jobpulse.functions.json_fields import json_fields, utf8_text, with_json_fields
 from jobpulse.functions.salary import average_salary, fill_salary, raw_average_salary, salary_tier
 from jobpulse.schemas import CLEANSED_COLUMNS, PARSED_FIELDS, SERVING_FIELDS
 
@@ -28,10 +28,24 @@ def decode_value(value: Column, fields) -> list[Column]:
     return json_fields(text, fields, valid=valid)
 
 
+def valid_object(value: Column) -> Column:
+    """Message bytes that are valid UTF-8 and look like a JSON object.
+
+    from_json reads a top-level array as a struct, so the shape is tested too.
+    """
+    text = value.cast("string")
+    return F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
+
+
+def with_decoded(messages: DataFrame, fields) -> DataFrame:
+    """``messages`` plus the decoded ``fields`` of each message value."""
+    return with_json_fields(messages, F.col("msg_value").cast("string"), fields, valid_object(F.col("msg_value")))
+
+
 def parse_postings(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
     """One parsed posting per message: the nine fields, malformed messages as nulls."""
     kept = [c for c in keep if c in messages.columns]
-    return messages.select(*kept, *decode_value(F.col("msg_value"), PARSED_FIELDS))
+    return with_decoded(messages.select(*kept, "msg_value"), PARSED_FIELDS).select(*kept, *PARSED_COLUMNS)
 
 
 def cleanse(parsed: DataFrame) -> DataFrame:
@@ -100,7 +114,8 @@ def encode_raw_messages(rows: DataFrame, key: str = "list_id", columns: tuple[st
 def decode_serving_rows(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleansed messages to the eleven serving columns; other fields are dropped."""
     kept = [c for c in keep if c in messages.columns]
-    return messages.select(*kept, *decode_value(F.col("msg_value"), SERVING_FIELDS))
+    names = [name for name, _ in SERVING_FIELDS]
+    return with_decoded(messages.select(*kept, "msg_value"), SERVING_FIELDS).select(*kept, *names)
 
 
 def replay_messages(messages: DataFrame) -> DataFrame:
@@ -115,12 +130,12 @@ def replay_messages(messages: DataFrame) -> DataFrame:
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages that decode to no posting at all: every parsed field is null."""
-    fields = decode_value(F.col("msg_value"), PARSED_FIELDS)
+    decoded = with_decoded(messages, PARSED_FIELDS)
     all_null = None
-    for f in fields:
-        cond = f.isNull()
+    for name in PARSED_COLUMNS:
+        cond = F.col(name).isNull()
         all_null = cond if all_null is None else all_null & cond
-    return messages.where(all_null).select(
+    return decoded.where(all_null).select(
         "topic_partition",
         "msg_offset",
         "msg_timestamp",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobpulse.functions.json_fields import utf8_text
 from jobpulse.functions.salary import average_salary, fill_salary, salary_tier
 from jobpulse.functions.time import ms_utc_date
-from jobpulse.operators.cleanse import decode_value
+from jobpulse.operators.cleanse import with_decoded
 from jobpulse.schemas import SERVING_FIELDS
 from jobpulse.settings import MS_PER_DAY
 
@@ -35,9 +35,10 @@ def topic_key_skew(messages: DataFrame, k: int = 20) -> DataFrame:
 
 def late_message_report(messages: DataFrame, late_after_ms: int = MS_PER_DAY) -> DataFrame:
     """Per UTC publish date: messages, those with a posting time, late ones and the worst lag."""
-    (posted,) = decode_value(F.col("msg_value"), [("timestamp_iso", "bigint")])
+    decoded = with_decoded(messages.select("msg_timestamp", "msg_value"), [("timestamp_iso", "bigint")])
+    posted = F.col("timestamp_iso")
     published = F.unix_millis(F.col("msg_timestamp"))
-    rows = messages.select(
+    rows = decoded.select(
         ms_utc_date(published).alias("publish_date"),
         (published - posted).alias("lag_ms"),
     )
@@ -54,7 +55,7 @@ def cleansed_message_audit(messages: DataFrame) -> DataFrame:
 
     Also counts messages without a posting time and without both ids.
     """
-    rows = messages.select(*decode_value(F.col("msg_value"), SERVING_FIELDS))
+    rows = with_decoded(messages.select("msg_value"), SERVING_FIELDS)
     expected = average_salary(fill_salary(F.col("min_salary")), fill_salary(F.col("max_salary")))
     tier = F.col("salary_tier")
     avg = F.col("average_salary")

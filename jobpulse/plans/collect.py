@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.json_fields import json_fields
+from jobpulse.functions.json_fields import with_json_fields
 from jobpulse.functions.time import epoch_ms_to_iso
 from jobpulse.settings import CHUNK_SIZE, CRAWL_TOTAL, LOCAL_ZONE, PAGE_LIMIT
 from jobpulse.sources import listing
@@ -41,14 +41,16 @@ def chunked_ads(
 ) -> DataFrame:
     """Kept ads with chunk, row in chunk, ids as text and the local ISO posting time."""
     ads = listing.assign_chunks(listing.explode_listing_pages(pages, total, limit), size)
-    fields = json_fields(F.col("ad_json"), [("ad_id", "string"), ("list_id", "string"), ("list_time", "bigint")])
-    return ads.select(
+    fields = [("ad_id", "string"), ("list_id", "string"), ("list_time", "bigint")]
+    typed = with_json_fields(ads.select("crawl_id", "chunk", "chunk_row", "ad_json"), F.col("ad_json"), fields)
+    return typed.select(
         "crawl_id",
         "chunk",
         "chunk_row",
         "ad_json",
-        *fields[:2],
-        epoch_ms_to_iso(fields[2], now_ms, zone).alias("timestamp_iso"),
+        "ad_id",
+        "list_id",
+        epoch_ms_to_iso(F.col("list_time"), now_ms, zone).alias("timestamp_iso"),
     )
 
 

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.json_fields import json_fields
+from jobpulse.functions.json_fields import with_json_fields
 from jobpulse.operators.cleanse import cleanse_postings, encode_cleansed_messages
 from jobpulse.schemas import CLEANSED_COLUMNS, PARSED_FIELDS
 from jobpulse.settings import COUNTER_WINDOW, use_utc
@@ -39,7 +39,7 @@ CLEANSED_FIELDS = PARSED_FIELDS + (
 def decode_cleansed(messages: DataFrame) -> DataFrame:
     """Cleansed-topic messages back to the thirteen cleansed columns."""
     text = F.col("msg_value").cast("string")
-    return messages.select(*json_fields(text, CLEANSED_FIELDS)).select(*CLEANSED_COLUMNS)
+    return with_json_fields(messages.select("msg_value"), text, CLEANSED_FIELDS).select(*CLEANSED_COLUMNS)
 
 
 def process_posting_stream(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpulse.functions.json_fields import json_fields
+from jobpulse.functions.json_fields import with_json_fields
 from jobpulse.functions.time import epoch_ms_to_iso
 from jobpulse.schemas import AD_FIELDS
 from jobpulse.settings import CHUNK_SIZE, CRAWL_TOTAL, LOCAL_ZONE, PAGE_LIMIT
@@ -97,7 +97,9 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
 
 def tabulate_ads(ads: DataFrame) -> DataFrame:
     """Ads typed on the ad schema; absent keys are null, other keys are ignored."""
-    return ads.select("crawl_id", "page", "pos", *json_fields(F.col("ad_json"), AD_FIELDS))
+    names = [name for name, _ in AD_FIELDS]
+    typed = with_json_fields(ads.select("crawl_id", "page", "pos", "ad_json"), F.col("ad_json"), AD_FIELDS)
+    return typed.select("crawl_id", "page", "pos", *names)
 
 
 def assign_chunks(ads: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
