@@ -2,8 +2,9 @@
 
 Each stage writes its real output (files, two topics, the partitioned table),
 so a backfill leaves the same artefacts as the collector, the publisher, the
-stream and the serving load would.  The returned frame follows every row
-through the same transformations and keeps the crawl it came from.
+stream and the serving load would.  The returned frame is read back from the
+raw topic the run wrote (its messages name their crawl), so its lineage starts
+at that written topic rather than repeating every stage.
 """
 
 from __future__ import annotations
@@ -14,19 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.operators.cleanse import (
-    cleanse_postings,
-    cleansed_message_value,
-    decode_serving_rows,
-    raw_message_value,
-)
+from jobpulse.functions.json_fields import with_json_fields
+from jobpulse.operators.cleanse import cleanse_postings
 from jobpulse.plans.collect import crawl_pages_to_chunk_files
-from jobpulse.plans.publish import MESSAGE_FIELDS, ingest_chunk_files_to_topic, prepare_rows
+from jobpulse.plans.publish import ingest_chunk_files_to_topic
 from jobpulse.plans.stream_jobs import reprocess_raw_topic
 from jobpulse.schemas import SERVING_COLUMNS
 from jobpulse.settings import CHUNK_SIZE, CRAWL_TOTAL, LOCAL_ZONE, PAGE_LIMIT, use_utc
-from jobpulse.sources.chunk_files import read_posting_files
-from jobpulse.sources.topics import Topic
+from jobpulse.sources.topics import Topic, read_topic
 from jobpulse.streaming import serving_load
 
 
@@ -56,7 +52,7 @@ def backfill_pages_to_serving(
     """Run every stage; return one serving row per written ad, with its crawl_id."""
     use_utc(spark)
     crawl_pages_to_chunk_files(pages, targets.landing_root, now_ms, total, limit, size, zone)
-    ingest_chunk_files_to_topic(spark, targets.landing_root, targets.raw, now_ms, zone)
+    ingest_chunk_files_to_topic(spark, targets.landing_root, targets.raw, now_ms, zone, with_crawl_id=True)
     reprocess_raw_topic(spark, targets.raw, targets.cleansed)
     serving_load.create_serving_table(spark, targets.table, targets.database_location)
     query = serving_load.start_serving_load(
@@ -66,10 +62,9 @@ def backfill_pages_to_serving(
     if query.exception() is not None:
         raise query.exception()
 
-    # The same transformations, row by row, with the crawl carried alongside.
-    rows = prepare_rows(read_posting_files(spark, targets.landing_root), now_ms, zone)
-    rows = rows.withColumn("crawl_id", F.regexp_extract("file_path", r"([^/]+)/[^/]+$", 1))
-    raw = rows.select("crawl_id", raw_message_value(MESSAGE_FIELDS).alias("msg_value"))
-    cleansed = cleanse_postings(raw, keep=("crawl_id",))
-    stored = cleansed.select("crawl_id", cleansed_message_value().alias("msg_value"))
-    return decode_serving_rows(stored, keep=("crawl_id",)).select("crawl_id", *SERVING_COLUMNS)
+    # Read back the raw topic this run wrote: each message names its crawl, and
+    # the cleansed encoding round-trips every serving value unchanged.
+    raw = read_topic(spark, targets.raw)
+    crawl = with_json_fields(raw, F.col("msg_value").cast("string"), [("crawl_id", "string")])
+    cleansed = cleanse_postings(crawl, keep=("crawl_id",))
+    return cleansed.select("crawl_id", *SERVING_COLUMNS)

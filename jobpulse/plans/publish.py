@@ -69,13 +69,24 @@ def ingest_chunk_files_to_topic(
     now_ms: int,
     zone: str = LOCAL_ZONE,
     pattern: str = CSV_PATTERN,
+    with_crawl_id: bool = False,
 ) -> PublishResult:
     """Publish every row of the matching CSV files and wait for the write.
 
     Returns the published rows (with their file and row number) and the
-    per-file report.  No matching file publishes nothing.
+    per-file report.  No matching file publishes nothing.  With
+    ``with_crawl_id`` each message also names the crawl folder it came from.
     """
     rows = prepare_rows(read_posting_files(spark, landing_root, pattern), now_ms, zone)
-    messages = encode_raw_messages(rows.withColumnRenamed("msg_key", "_key"), key="_key", columns=MESSAGE_FIELDS)
+    fields = MESSAGE_FIELDS
+    if with_crawl_id:
+        rows = rows.withColumn("crawl_id", crawl_of(F.col("file_path")))
+        fields = MESSAGE_FIELDS + ("crawl_id",)
+    messages = encode_raw_messages(rows.withColumnRenamed("msg_key", "_key"), key="_key", columns=fields)
     publish_messages(messages, raw)
-    return PublishResult(rows=rows.drop("list_time"), report=file_ingest_report(spark, landing_root, pattern))
+    return PublishResult(rows=rows.drop("list_time", "crawl_id"), report=file_ingest_report(spark, landing_root, pattern))
+
+
+def crawl_of(file_path):
+    """The crawl folder of a chunk file path (``.../<crawl_id>/jobs_NNN.csv``)."""
+    return F.regexp_extract(file_path, r"([^/]+)/[^/]+$", 1)
