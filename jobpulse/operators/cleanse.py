@@ -48,24 +48,25 @@ def parse_postings(messages: DataFrame, keep: tuple[str, ...] = ("topic_partitio
     return with_decoded(messages.select(*kept, "msg_value"), PARSED_FIELDS).select(*kept, *PARSED_COLUMNS)
 
 
+def fill_salaries(df: DataFrame, columns: tuple[str, ...] = ("min_salary", "max_salary")) -> DataFrame:
+    """Salary bounds as 32-bit floats with null and NaN replaced by 0."""
+    return df.withColumns({c: fill_salary(F.col(c)) for c in columns})
+
+
+def status_flags(df: DataFrame) -> DataFrame:
+    """The constant processing flags every cleansed posting carries: success 1, failure 0."""
+    return df.withColumns({"success": F.lit(1).cast("int"), "failure": F.lit(0).cast("int")})
+
+
 def cleanse(parsed: DataFrame) -> DataFrame:
     """Fill salaries, average them, tier them and add the success/failure flags.
 
     Nulls and NaN in the bounds become 0 before averaging, so a posting with one
     bound gets half of it as its average and a posting with none is Entry.
     """
-    filled = parsed.withColumns(
-        {"min_salary": fill_salary(F.col("min_salary")), "max_salary": fill_salary(F.col("max_salary"))}
-    )
+    filled = fill_salaries(parsed)
     avg = average_salary(F.col("min_salary"), F.col("max_salary"))
-    return filled.withColumns(
-        {
-            "average_salary": avg,
-            "salary_tier": salary_tier(avg),
-            "success": F.lit(1).cast("int"),
-            "failure": F.lit(0).cast("int"),
-        }
-    )
+    return status_flags(filled.withColumns({"average_salary": avg, "salary_tier": salary_tier(avg)}))
 
 
 def cleanse_postings(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:

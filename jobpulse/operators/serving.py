@@ -74,9 +74,13 @@ def salary_by_region_tier(table: DataFrame) -> DataFrame:
     )
 
 
-def hourly_postings(table: DataFrame) -> DataFrame:
-    """Postings, average salary and Senior postings per UTC hour of posting time."""
-    return table.groupBy(ms_hour_start(F.col("timestamp_iso")).alias("hour_start")).agg(
+def hourly_postings(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Postings, average salary and Senior postings per UTC hour of posting time.
+
+    ``by`` adds dimensions to the hour (for instance ``("region",)``).  Times stay
+    in epoch milliseconds; rows without a time form the null hour.
+    """
+    return table.groupBy(ms_hour_start(F.col("timestamp_iso")).alias("hour_start"), *by).agg(
         F.count(F.lit(1)).alias("postings"),
         F.avg("average_salary").alias("avg_average_salary"),
         F.count(F.when(F.col("salary_tier") == "Senior", 1)).alias("senior"),

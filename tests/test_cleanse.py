@@ -170,3 +170,24 @@ def test_tier_totals_on_derived_postings(spark, sf0001):
 def test_parse_keeps_row_count(spark, sf001):
     raw = spark.read.parquet(os.path.join(sf001, "raw_messages.parquet"))
     assert parse_postings(raw).count() == raw.count()
+
+
+def test_union_by_name_keeps_duplicates_and_fills_gaps(spark):
+    from jobpulse.sources.chunk_files import union_posting_files
+
+    a = spark.createDataFrame([("1", "x"), ("1", "x")], "ad_id string, subject string")
+    b = spark.createDataFrame([("y", "2", "13000")], "subject string, ad_id string, region string")
+    got = sorted(tuple(r) for r in union_posting_files([a, b]).select("ad_id", "subject", "region").collect())
+    assert got == [("1", "x", None), ("1", "x", None), ("2", "y", "13000")]
+
+
+def test_status_flags_and_hourly_by_region(spark):
+    from jobpulse.operators.cleanse import status_flags
+    from jobpulse.operators.serving import hourly_postings
+
+    df = spark.createDataFrame([(3_600_000 * 5 + 1, "1", "Senior", 2.0), (None, "2", "Entry", 4.0)],
+                               "timestamp_iso bigint, region string, salary_tier string, average_salary double")
+    flags = status_flags(df).select("success", "failure").distinct().collect()
+    assert [tuple(r) for r in flags] == [(1, 0)]
+    got = {(r.hour_start, r.region): (r.postings, r.senior) for r in hourly_postings(df, by=("region",)).collect()}
+    assert got == {(18_000_000, "1"): (1, 1), (None, "2"): (1, 0)}
