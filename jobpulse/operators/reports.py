@@ -144,29 +144,63 @@ def category_salary_ranking(table: DataFrame) -> DataFrame:
     return per.withColumn("rank", F.rank().over(w).cast("int"))
 
 
-def salary_percentiles_by_category(table: DataFrame, probs=(0.5, 0.9)) -> DataFrame:
-    """Exact lower percentiles of average salary per category.
-
-    The value for ``p`` is the smallest salary ``v`` with at least ``p * n`` rows
-    at or below it.  Rows are first counted per (category, salary), so the
-    ordered running count only runs over distinct salaries, not over all rows.
+def salary_percentiles_by_category(
+    table: DataFrame,
+    probs=(0.5, 0.9),
+    buckets: int = 64,
+    value: str = "average_salary",
+    group: str = "category",
+) -> DataFrame:
+    """Exact lower percentiles of ``value`` per ``group`` (nulls form a group).
+
+    The result for ``p`` is the smallest value ``v`` with at least ``p * n`` rows
+    at or below it.  No task sees a whole group:
+
+    1. rows are counted per (group, value);
+    2. a mergeable quantile sketch cuts each group into ``buckets`` value ranges;
+    3. counts per range give, by a tiny running sum, the one range that holds
+       each target rank;
+    4. only the values of those ranges are ordered, per (group, p), to find the
+       exact value.
     """
-    per_value = table.groupBy("category", "average_salary").agg(_rows().alias("n"))
-    w = Window.partitionBy("category").orderBy("average_salary").rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy("category")
-    ranked = per_value.select(
-        "category",
-        "average_salary",
-        F.sum("n").over(w).alias("cum"),
-        F.sum("n").over(total).alias("postings"),
+    counts = table.groupBy(group, value).agg(_rows().alias("n"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = table.groupBy(F.col(group).alias("_g")).agg(
+        F.percentile_approx(value, fractions, 10000).alias("_cuts")
+    )
+    located = (
+        counts.join(cuts, counts[group].eqNullSafe(cuts["_g"]), "left")
+        .withColumn("bucket", F.size(F.filter("_cuts", lambda c: c < F.col(value))))
+        .drop("_g", "_cuts")
     )
-    aggs = [F.first("postings").alias("postings")]
+    per_bucket = located.groupBy(group, "bucket").agg(F.sum("n").alias("bn"))
+    in_order = Window.partitionBy(group).orderBy("bucket")
+    per_bucket = per_bucket.select(
+        group,
+        "bucket",
+        "bn",
+        F.coalesce(F.sum("bn").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.sum("bn").over(Window.partitionBy(group)).alias("total"),
+    )
+    targets = None
     for p in probs:
-        name = f"p{int(round(p * 100))}_average_salary"
-        aggs.append(
-            F.min(F.when(F.col("cum") >= F.lit(p) * F.col("postings"), F.col("average_salary"))).alias(name)
+        need = F.lit(p) * F.col("total")
+        hit = per_bucket.where((F.col("before") < need) & (F.col("before") + F.col("bn") >= need)).select(
+            F.col(group).alias("_g"), F.col("bucket").alias("_b"), "before", "total", F.lit(p).alias("p")
         )
-    return ranked.groupBy("category").agg(*aggs)
+        targets = hit if targets is None else targets.unionByName(hit)
+    candidates = located.join(
+        targets, located[group].eqNullSafe(targets["_g"]) & (located["bucket"] == targets["_b"]), "inner"
+    )
+    ordered = Window.partitionBy(group, "p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = candidates.withColumn("cum", F.col("before") + F.sum("n").over(ordered))
+    picked = ranked.where(F.col("cum") >= F.col("p") * F.col("total")).groupBy(group, "p").agg(
+        F.min(value).alias("v"), F.first("total").alias("total")
+    )
+    aggs = [F.first("total").alias("postings")]
+    for p in probs:
+        aggs.append(F.min(F.when(F.col("p") == p, F.col("v"))).alias(f"p{int(round(p * 100))}_{value}"))
+    return picked.groupBy(group).agg(*aggs)
 
 
 def approx_salary_percentiles_by_category(table: DataFrame, probs=(0.5, 0.9), accuracy: int = 10000) -> DataFrame:
@@ -274,22 +308,34 @@ def latest_posting_per_list(table: DataFrame) -> DataFrame:
 def company_postings_summary(table: DataFrame) -> DataFrame:
     """Per loose company key: postings, regions, listings, mean salary, first and last time.
 
-    The key is computed on distinct raw names and joined back; adaptive execution
-    turns the join into a broadcast when the name map is small at run time and
-    splits a hot company's partition when it is skewed.
+    Rows are first reduced to one per (raw name, region, listing) with partial
+    sums, so the join to the name map and the distinct counts run on that
+    smaller set.  The name map holds distinct raw names; adaptive execution
+    broadcasts it when it is small at run time and otherwise splits a hot
+    company's partition of the join.
     """
-    names = table.select("company_name").where(F.col("company_name").isNotNull()).distinct()
-    keys = names.select("company_name", company_key(F.col("company_name")).alias("company")).where(
-        F.col("company").isNotNull()
+    named = table.where(F.col("company_name").isNotNull())
+    pre = named.groupBy("company_name", "region", "list_id").agg(
+        _rows().alias("n"),
+        F.sum("average_salary").alias("salary_sum"),
+        F.count("average_salary").alias("salary_n"),
+        F.min("timestamp_iso").alias("first_ts"),
+        F.max("timestamp_iso").alias("last_ts"),
     )
-    rows = table.join(keys, "company_name", "inner")
+    keys = (
+        named.select("company_name")
+        .distinct()
+        .select("company_name", company_key(F.col("company_name")).alias("company"))
+        .where(F.col("company").isNotNull())
+    )
+    rows = pre.join(keys, "company_name", "inner")
     return rows.groupBy("company").agg(
-        _rows().alias("postings"),
+        F.sum("n").alias("postings"),
         F.count_distinct("region").alias("regions"),
         F.count_distinct("list_id").alias("listings"),
-        F.avg("average_salary").alias("avg_average_salary"),
-        F.min("timestamp_iso").alias("first_ts"),
-        F.max("timestamp_iso").alias("last_ts"),
+        (F.sum("salary_sum") / F.sum("salary_n")).alias("avg_average_salary"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 

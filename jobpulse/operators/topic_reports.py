@@ -18,11 +18,12 @@ def topic_key_skew(messages: DataFrame, k: int = 20) -> DataFrame:
 
     Keys are counted with a partial aggregation (a hot key is combined inside
     each task), the top ``k`` is taken with a per-partition top-k, and the total
-    is a scalar subquery, so no step gathers all keys in one place.
+    is a scalar subquery summing the same key counts, whose shuffle Spark
+    reuses, so the topic is scanned once and no step gathers all keys.
     """
     key = utf8_text(F.col("msg_key")).alias("key")
     counts = messages.groupBy(key).agg(F.count(F.lit(1)).alias("messages"))
-    total = messages.select(F.count(F.lit(1))).scalar()
+    total = counts.select(F.sum("messages")).scalar()
     order = [F.col("messages").desc(), F.col("key").asc_nulls_last()]
     top = counts.orderBy(*order).limit(k)
     return top.select(

@@ -94,3 +94,25 @@ def test_approximate_reports_stay_within_bounds(spark, scale):
         for p, v in ((0.5, r.p50_average_salary), (0.9, r.p90_average_salary)):
             ranks = [k for k in range(1, n + 1) if values[k - 1] == v]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_exact_percentiles_with_a_hot_group_match_brute_force(spark):
+    import random
+
+    from jobpulse.operators.reports import salary_percentiles_by_category
+
+    rnd = random.Random(7)
+    rows = [("hot", float(rnd.randint(0, 5000) * 1000)) for _ in range(6000)]
+    rows += [("cold", float(v)) for v in (5, 1, 1, 3)] + [(None, 2.0), ("one", 9.0)]
+    rows += [("dup", 4.0)] * 50
+    df = spark.createDataFrame(rows, "category string, average_salary double")
+    got = {r.category: (r.postings, r.p50_average_salary, r.p90_average_salary)
+           for r in salary_percentiles_by_category(df, buckets=16).collect()}
+    by = {}
+    for c, v in rows:
+        by.setdefault(c, []).append(v)
+    for c, values in by.items():
+        values.sort()
+        n = len(values)
+        want = tuple(next(v for k, v in enumerate(values, 1) if k >= p * n) for p in (0.5, 0.9))
+        assert got[c] == (n, *want), c
