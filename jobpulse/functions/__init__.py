@@ -1,6 +1,6 @@
 """Column expressions shared by batch and streaming jobs."""
 
-from jobpulse.functions.json_fields import json_fields, utf8_text
+from jobpulse.functions.json_fields import utf8_text, with_json_fields
 from jobpulse.functions.salary import (
     average_salary,
     fill_salary,
@@ -19,7 +19,7 @@ from jobpulse.functions.time import (
 from jobpulse.functions.text import MISSING_TOKENS, decimal_text_to_double, normalize_missing_text
 
 __all__ = [
-    "json_fields",
+    "with_json_fields",
     "utf8_text",
     "average_salary",
     "fill_salary",

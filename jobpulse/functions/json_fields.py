@@ -36,43 +36,19 @@ def _exact_text(raw: Column, parsed: Column, key: str) -> Column:
     return F.when(reprinted & (literal != ""), literal).otherwise(parsed)
 
 
-def json_fields(
+def with_json_fields(
+    df: DataFrame,
     raw: Column,
     fields: Sequence[tuple[str, str]],
     valid: Column | None = None,
-) -> list[Column]:
-    """Columns for ``fields`` of the top-level JSON object in ``raw``.
+) -> DataFrame:
+    """``df`` plus one column per field of the top-level JSON object in ``raw``.
 
     ``fields`` is a list of ``(name, type)`` with type ``string``, ``float``,
     ``double`` or ``bigint``.  Text fields take a JSON string's content or a
     number's literal text; numeric fields take JSON numbers only (any other value
     is null); ``bigint`` takes integers only.  Keys are case-sensitive and other
-    keys are ignored.  Text that is not a JSON object gives nulls in every field;
-    so does a row where ``valid`` (for instance a UTF-8 check) is false.
-    """
-    ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in fields)
-    parsed = F.from_json(raw, ddl)
-    out = []
-    for name, dtype in fields:
-        value = parsed.getField(name)
-        if dtype == "string":
-            value = _exact_text(raw, value, name)
-        elif dtype in ("float", "double"):
-            quoted = raw.rlike('"' + name + r'"\s*:\s*"')
-            value = F.when(F.isnan(value) & quoted, F.lit(None).cast(dtype)).otherwise(value)
-        if valid is not None:
-            value = F.when(valid, value)
-        out.append(value.alias(name))
-    return out
-
-
-def with_json_fields(
-    df: DataFrame,
-    raw: Column,
-    fields: Sequence[tuple[str, str]],
-    valid: Column | None = None,
-) -> DataFrame:
-    """``df`` plus one column per field of the JSON object in ``raw`` (see ``json_fields``).
+    keys are ignored.  Where ``valid`` is false every field is null.
 
     The text is parsed once into a struct column of its own projection.  The
     optimizer does not inline an expensive expression that is used many times,

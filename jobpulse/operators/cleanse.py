@@ -9,25 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.json_fields import json_fields, utf8_text, with_json_fields
+from jobpulse.functions.json_fields import utf8_text, with_json_fields
 from jobpulse.functions.salary import average_salary, fill_salary, raw_average_salary, salary_tier
 from jobpulse.schemas import CLEANSED_COLUMNS, PARSED_FIELDS, SERVING_FIELDS
 
 PARSED_COLUMNS = tuple(name for name, _ in PARSED_FIELDS)
 
 
-def decode_value(value: Column, fields) -> list[Column]:
-    """Decode message bytes as a UTF-8 JSON object into ``fields``.
-
-    Invalid UTF-8, text that is not a JSON object, empty values and nulls give a
-    row of nulls; a field whose value does not fit its type is null alone.
-    """
-    text = value.cast("string")
-    # from_json reads a top-level array as a struct, so the shape is tested as well.
-    valid = F.is_valid_utf8(text) & text.rlike(r"^\s*\{")
-    return json_fields(text, fields, valid=valid)
-
-
 def valid_object(value: Column) -> Column:
     """Message bytes that are valid UTF-8 and look like a JSON object.
 
