@@ -157,7 +157,8 @@ def salary_percentiles_by_category(
     at or below it.  No task sees a whole group:
 
     1. rows are counted per (group, value);
-    2. a mergeable quantile sketch cuts each group into ``buckets`` value ranges;
+    2. a mergeable quantile sketch over the distinct values cuts each group into
+       ``buckets`` ranges holding about equally many distinct values;
     3. counts per range give, by a tiny running sum, the one range that holds
        each target rank;
     4. only the values of those ranges are ordered, per (group, p), to find the
@@ -165,7 +166,7 @@ def salary_percentiles_by_category(
     """
     counts = table.groupBy(group, value).agg(_rows().alias("n"))
     fractions = [i / buckets for i in range(1, buckets)]
-    cuts = table.groupBy(F.col(group).alias("_g")).agg(
+    cuts = counts.groupBy(F.col(group).alias("_g")).agg(
         F.percentile_approx(value, fractions, 10000).alias("_cuts")
     )
     located = (
@@ -310,7 +311,8 @@ def company_postings_summary(table: DataFrame) -> DataFrame:
 
     Rows are first reduced to one per (raw name, region, listing) with partial
     sums, so the join to the name map and the distinct counts run on that
-    smaller set.  The name map holds distinct raw names; adaptive execution
+    smaller set.  The name map holds the distinct raw names of that set (so the
+    table is scanned once and its shuffle reused); adaptive execution
     broadcasts it when it is small at run time and otherwise splits a hot
     company's partition of the join.
     """
@@ -323,7 +325,7 @@ def company_postings_summary(table: DataFrame) -> DataFrame:
         F.max("timestamp_iso").alias("last_ts"),
     )
     keys = (
-        named.select("company_name")
+        pre.select("company_name")
         .distinct()
         .select("company_name", company_key(F.col("company_name")).alias("company"))
         .where(F.col("company").isNotNull())
