@@ -26,12 +26,19 @@ def window_counters(
     cleansed: DataFrame,
     duration: str = COUNTER_WINDOW,
     watermark: str | None = "10 seconds",
+    time_col: str | None = None,
 ) -> DataFrame:
-    """Rows processed, succeeded and failed per tumbling window of processing time.
+    """Rows processed, succeeded and failed per tumbling window.
 
-    The processing-time column only moves forward, so a watermark on it lets the
-    state store drop finished windows without ever discarding a row.
+    By default rows are stamped with the processing time; that column only
+    moves forward, so a watermark on it lets the state store drop finished
+    windows without ever discarding a row.  With ``time_col`` (epoch
+    milliseconds) the windows follow that time instead, as
+    ``posting_time_window_counters`` does for the posting time.
     """
+    if time_col is not None:
+        timed = cleansed.withColumnRenamed(time_col, "timestamp_iso") if time_col != "timestamp_iso" else cleansed
+        return posting_time_window_counters(timed, duration, watermark if cleansed.isStreaming else None)
     stamped = cleansed.withColumn("processed_at", F.current_timestamp())
     if watermark and cleansed.isStreaming:
         stamped = stamped.withWatermark("processed_at", watermark)

@@ -53,6 +53,28 @@ def counters_to_table(path: str):
     return write
 
 
+def write_counters(
+    counters: DataFrame,
+    checkpoint: str,
+    sink: str = "console",
+    path: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start a query emitting the changed windows of ``counters`` after each micro-batch.
+
+    ``sink="console"`` prints them untruncated; ``sink="parquet"`` appends them,
+    with their batch id, under ``path`` (see ``counters_to_table``).
+    """
+    writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    if sink == "console":
+        writer = writer.format("console").option("truncate", "false")
+    else:
+        writer = writer.foreachBatch(counters_to_table(path))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_posting_stream(
     spark: SparkSession,
     raw: Topic,
@@ -77,19 +99,17 @@ def start_posting_stream(
     cleansed_writer = topic_stream_writer(
         encode_cleansed_messages(rows), cleansed, os.path.join(checkpoint, "cleansed")
     )
-    counter_writer = (
-        window_counters(rows, window)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(checkpoint, "counters"))
-    )
-    if counters_path:
-        counter_writer = counter_writer.foreachBatch(counters_to_table(counters_path))
-    else:
-        counter_writer = counter_writer.format("console").option("truncate", "false")
     if available_now:
         cleansed_writer = cleansed_writer.trigger(availableNow=True)
-        counter_writer = counter_writer.trigger(availableNow=True)
-    return PostingStream(cleansed=cleansed_writer.start(), counters=counter_writer.start())
+    cleansed_query = cleansed_writer.start()
+    counters_query = write_counters(
+        window_counters(rows, window),
+        os.path.join(checkpoint, "counters"),
+        sink="parquet" if counters_path else "console",
+        path=counters_path,
+        available_now=available_now,
+    )
+    return PostingStream(cleansed=cleansed_query, counters=counters_query)
 
 
 def await_posting_stream(stream: PostingStream, timeout_s: float | None = None) -> None:

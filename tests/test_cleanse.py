@@ -191,3 +191,15 @@ def test_status_flags_and_hourly_by_region(spark):
     assert [tuple(r) for r in flags] == [(1, 0)]
     got = {(r.hour_start, r.region): (r.postings, r.senior) for r in hourly_postings(df, by=("region",)).collect()}
     assert got == {(18_000_000, "1"): (1, 1), (None, "2"): (1, 0)}
+
+
+def test_counters_by_a_given_time_column(spark):
+    from jobpulse.streaming.counters import flatten_window, window_counters
+
+    # Made-up rows: epoch seconds 1, 2 and 6 fall in windows starting at 0 and 5.
+    df = spark.createDataFrame([(1000, 1, 0), (2000, 1, 0), (6000, 1, 0), (None, 1, 0)],
+                               "posted bigint, success int, failure int")
+    rows = flatten_window(window_counters(df, time_col="posted")).select(
+        F.unix_seconds("window_start").alias("s"), "processed_records"
+    )
+    assert sorted(tuple(r) for r in rows.collect()) == [(0, 2), (5, 1)]
