@@ -8,6 +8,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+
+# Timestamps collected from Spark become naive datetimes in the process zone;
+# the tests compare them as UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 import pytest
 from pyspark.sql import SparkSession
