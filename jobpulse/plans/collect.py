@@ -9,7 +9,8 @@ union of the chunk's keys in first-seen order, nested values as JSON text) and
 Chunks are grouped by ``(crawl_id, chunk)``; a group never holds more than
 ``size`` ads, so every task's memory is bounded by the chunk size.  Files are
 written from the tasks through Arrow's file-system layer, which reaches local,
-HDFS and object-store paths alike; a retried task rewrites the same bytes.
+HDFS and object-store paths alike; each file is staged under an attempt name
+and moved into place, so a retried task rewrites the same bytes atomically.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -98,8 +100,12 @@ def _chunk_writer(out_root: str):
         paths = []
         for suffix, text in (("csv", csv_text), ("json", json_text)):
             path = f"{folder}/jobs_{chunk}.{suffix}"
-            with filesystem.open_output_stream(path) as stream:
+            # Write under a name of this attempt, then move it into place, so a
+            # retried or speculative task never leaves a half-written chunk.
+            staging = f"{folder}/.jobs_{chunk}.{suffix}.{uuid.uuid4().hex}.tmp"
+            with filesystem.open_output_stream(staging) as stream:
                 stream.write(text.encode("utf-8"))
+            filesystem.move(staging, path)
             paths.append(path)
         return pd.DataFrame([[crawl, chunk, len(ads), paths[0], paths[1]]], columns=WRITTEN_DDL_COLUMNS)
 
