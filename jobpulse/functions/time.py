@@ -13,14 +13,26 @@ from jobpulse.settings import LOCAL_ZONE, MS_PER_DAY, MS_PER_HOUR
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
+# Epoch milliseconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59.999Z: the
+# instants that have a four-digit calendar year.  Times outside are unusable
+# (typos, corrupt values) and give null instead of failing the job.
+MIN_MS = -62_135_596_800_000
+MAX_MS = 253_402_300_799_999
+
+
+def ms_in_range(ms: Column) -> Column:
+    """``ms`` when it has a four-digit calendar year, else null."""
+    return F.when(ms.between(MIN_MS, MAX_MS), ms)
+
 
 def epoch_ms_to_iso(ms: Column, now_ms: int, zone: str = LOCAL_ZONE) -> Column:
     """Local wall time of ``ms`` in ``zone`` as ``yyyy-MM-ddTHH:mm:ss``.
 
     The time is floored to whole seconds.  Null or 0 stands for "unknown" and
-    gives ``now_ms`` instead.  Negative times are formatted like any other.
+    gives ``now_ms`` instead.  Negative times are formatted like any other;
+    times without a four-digit year give null.
     """
-    value = F.when(ms.isNull() | (ms == 0), F.lit(now_ms)).otherwise(ms)
+    value = ms_in_range(F.when(ms.isNull() | (ms == 0), F.lit(now_ms)).otherwise(ms))
     seconds = F.floor(value / 1000)
     utc_wall = F.timestamp_add("SECOND", seconds, F.expr(_EPOCH_NTZ))
     local_wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
@@ -85,8 +97,8 @@ def iso_to_epoch_ms(text: Column, now_ms: int, zone: str = LOCAL_ZONE) -> Column
 
 
 def ms_utc_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ms / MS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch milliseconds (null outside years 1 to 9999)."""
+    return F.date_from_unix_date(F.floor(ms_in_range(ms) / MS_PER_DAY).cast("int"))
 
 
 def ms_hour_start(ms: Column) -> Column:
@@ -105,6 +117,6 @@ def ms_utc_weekday(ms: Column) -> Column:
 
 
 def ms_week_start(ms: Column) -> Column:
-    """The Monday (UTC) of the week holding ``ms``."""
-    day = F.floor(ms / MS_PER_DAY)
+    """The Monday (UTC) of the week holding ``ms`` (null outside years 1 to 9999)."""
+    day = F.floor(ms_in_range(ms) / MS_PER_DAY)
     return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))

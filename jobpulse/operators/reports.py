@@ -239,7 +239,7 @@ def missing_salary_share(table: DataFrame) -> DataFrame:
 
 def salary_band_histogram(table: DataFrame, band: int = 5_000_000) -> DataFrame:
     """Postings per salary tier and band of ``band`` VND of average salary."""
-    start = (F.floor(F.col("average_salary") / band) * band).cast("bigint")
+    start = (F.floor(F.col("average_salary") / band) * band).try_cast("bigint")
     return table.groupBy("salary_tier", start.alias("band_start")).agg(_rows().alias("postings"))
 
 

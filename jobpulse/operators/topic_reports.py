@@ -41,7 +41,7 @@ def late_message_report(messages: DataFrame, late_after_ms: int = MS_PER_DAY) ->
     published = F.unix_millis(F.col("msg_timestamp"))
     rows = decoded.select(
         ms_utc_date(published).alias("publish_date"),
-        (published - posted).alias("lag_ms"),
+        F.try_subtract(published, posted).alias("lag_ms"),
     )
     return rows.groupBy("publish_date").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -18,7 +18,7 @@ from jobpulse.functions.json_fields import with_json_fields
 from jobpulse.operators.cleanse import cleanse_postings, encode_cleansed_messages
 from jobpulse.schemas import CLEANSED_COLUMNS, PARSED_FIELDS
 from jobpulse.settings import COUNTER_WINDOW, use_utc
-from jobpulse.sources.topics import Topic, publish_messages, read_topic, read_topic_stream
+from jobpulse.sources.topics import Topic, publish_messages, read_topic, read_topic_stream, with_log_columns
 from jobpulse.streaming import serving_load
 from jobpulse.streaming.counters import hourly_region_counts, posting_time_window_counters
 from jobpulse.streaming.posting_stream import (
@@ -78,17 +78,7 @@ def reprocess_raw_topic(spark: SparkSession, raw: Topic, cleansed: Topic) -> Dat
     if cleansed.is_kafka:
         publish_messages(messages, cleansed)
     else:
-        (
-            messages.select(
-                F.spark_partition_id().alias("topic_partition"),
-                F.monotonically_increasing_id().alias("msg_offset"),
-                F.current_timestamp().alias("msg_timestamp"),
-                "msg_key",
-                "msg_value",
-            )
-            .write.mode("errorifexists")
-            .parquet(cleansed.path)
-        )
+        with_log_columns(messages).write.mode("errorifexists").parquet(cleansed.path)
     return decode_cleansed(read_topic(spark, cleansed))
 
 

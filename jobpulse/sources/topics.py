@@ -86,17 +86,20 @@ def read_topic_stream(
     return reader.parquet(topic.path)
 
 
-# Offsets of a folder topic written by a stream: the micro-batch id in the high
-# bits, Spark's per-write row id (partition id and row number) in the low bits.
-BATCH_OFFSET_SHIFT = 42
+# Offsets of a folder topic: the writing task is the partition, and the offset
+# is the micro-batch id in the high bits and the row's number within the task
+# in the low 33 bits (Spark numbers rows per task below 2**33).
+ROW_BITS = 33
 
 
-def _with_log_columns(messages: DataFrame, batch_id: int = 0) -> DataFrame:
-    """Give new messages a partition, an offset unique within the topic and a time."""
-    base = F.lit(batch_id).cast("bigint") * F.lit(1 << BATCH_OFFSET_SHIFT)
+def with_log_columns(messages: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give new messages a partition, an offset unique within it, and a time."""
+    task = F.spark_partition_id()
+    row_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), ROW_BITS)
+    base = F.shiftleft(F.lit(batch_id).cast("bigint"), ROW_BITS)
     return messages.select(
-        F.spark_partition_id().alias("topic_partition"),
-        (base + F.monotonically_increasing_id()).alias("msg_offset"),
+        task.alias("topic_partition"),
+        (base + row_in_task).alias("msg_offset"),
         F.current_timestamp().alias("msg_timestamp"),
         F.col("msg_key").cast("binary").alias("msg_key"),
         F.col("msg_value").cast("binary").alias("msg_value"),
@@ -119,13 +122,13 @@ def publish_messages(messages: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
-    _with_log_columns(messages).write.mode("append").parquet(topic.path)
+    with_log_columns(messages).write.mode("append").parquet(topic.path)
 
 
 def _folder_batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed micro-batch rewrites its own folder, so it adds nothing twice.
-        _with_log_columns(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        with_log_columns(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
     return write
 

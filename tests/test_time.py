@@ -72,3 +72,16 @@ def test_weekday_and_week_start(spark):
         ms_utc_weekday(F.col("ms")).alias("d"), ms_week_start(F.col("ms")).alias("w")
     ).first()
     assert row.d == 1 and str(row.w) == "2024-01-15"
+
+
+def test_unusable_times_give_null_instead_of_failing(spark):
+    from jobpulse.functions.time import ms_hour_start, ms_utc_date
+
+    df = spark.createDataFrame([(10**18,), (-(10**18),), (9223372036854775807,), (253402300800000,)], "ms bigint")
+    rows = df.select(
+        epoch_ms_to_iso(F.col("ms"), NOW, "UTC").alias("iso"),
+        ms_utc_date(F.col("ms")).alias("d"),
+        ms_week_start(F.col("ms")).alias("w"),
+        ms_hour_start(F.col("ms")).alias("h"),
+    ).collect()
+    assert all(r.iso is None and r.d is None and r.w is None and r.h is not None for r in rows)
