@@ -44,7 +44,7 @@ def normalize_missing_text(col: Column) -> Column:
 
 def decimal_text_to_double(col: Column) -> Column:
     """The number in a plain decimal text (``-5``, ``5000000.0``), else null."""
-    return F.when(col.rlike(PLAIN_DECIMAL), col.cast("double"))
+    return F.when(col.rlike(PLAIN_DECIMAL), col.try_cast("double"))
 
 
 def _loose_name(value):

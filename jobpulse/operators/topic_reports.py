@@ -67,3 +67,62 @@ def cleansed_message_audit(messages: DataFrame) -> DataFrame:
         F.count(F.when(F.col("timestamp_iso").isNull(), 1)).alias("no_time"),
         F.count(F.when(F.col("ad_id").isNull() & F.col("list_id").isNull(), 1)).alias("no_ids"),
     )
+
+
+def duplicate_publication_report(messages: DataFrame) -> DataFrame:
+    """Per UTC publish date: messages, how many repeat an earlier identical value, and keys hit.
+
+    A message is a repeat when an identical value (same bytes) was published
+    before it in the topic (earlier publish time, then earlier position).
+    Values are grouped by their bytes with a partial aggregation, so a value
+    published many times is combined inside each task before the shuffle.
+    """
+    firsts = messages.groupBy("msg_value").agg(
+        F.min(F.struct("msg_timestamp", "topic_partition", "msg_offset")).alias("first")
+    )
+    tagged = messages.join(firsts, messages["msg_value"].eqNullSafe(firsts["msg_value"]), "left").select(
+        ms_utc_date(F.unix_millis(messages["msg_timestamp"])).alias("publish_date"),
+        utf8_text(messages["msg_key"]).alias("key"),
+        (
+            F.struct(messages["msg_timestamp"], messages["topic_partition"], messages["msg_offset"])
+            != F.col("first")
+        ).alias("repeat"),
+    )
+    return tagged.groupBy("publish_date").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("repeat"), 1)).alias("repeats"),
+        F.count_distinct(F.when(F.col("repeat"), F.col("key"))).alias("repeated_keys"),
+    )
+
+
+def pipeline_reconciliation(raw: DataFrame, cleansed: DataFrame, served: DataFrame) -> DataFrame:
+    """Rows per UTC posting date at each stage: raw topic, cleansed topic, serving table.
+
+    Gaps between the columns show postings still in flight, lost, or loaded
+    twice.  Each stage is aggregated to one row per date before the dates are
+    joined, so the join only sees a few thousand rows.
+    """
+
+    def per_date(frame: DataFrame, name: str) -> DataFrame:
+        return frame.groupBy(ms_utc_date(F.col("timestamp_iso")).alias("posting_date")).agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    raw_rows = per_date(with_decoded(raw.select("msg_value"), [("timestamp_iso", "bigint")]), "raw_messages")
+    cleansed_rows = per_date(
+        with_decoded(cleansed.select("msg_value"), [("timestamp_iso", "bigint")]), "cleansed_messages"
+    )
+    served_rows = per_date(served.select("timestamp_iso"), "served_rows")
+    joined = raw_rows.join(cleansed_rows, raw_rows["posting_date"].eqNullSafe(cleansed_rows["posting_date"]), "full")
+    joined = joined.select(
+        F.coalesce(raw_rows["posting_date"], cleansed_rows["posting_date"]).alias("posting_date"),
+        "raw_messages",
+        "cleansed_messages",
+    )
+    out = joined.join(served_rows, joined["posting_date"].eqNullSafe(served_rows["posting_date"]), "full")
+    return out.select(
+        F.coalesce(joined["posting_date"], served_rows["posting_date"]).alias("posting_date"),
+        F.coalesce("raw_messages", F.lit(0)).alias("raw_messages"),
+        F.coalesce("cleansed_messages", F.lit(0)).alias("cleansed_messages"),
+        F.coalesce("served_rows", F.lit(0)).alias("served_rows"),
+    )

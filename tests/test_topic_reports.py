@@ -116,3 +116,44 @@ def test_exact_percentiles_with_a_hot_group_match_brute_force(spark):
         n = len(values)
         want = tuple(next(v for k, v in enumerate(values, 1) if k >= p * n) for p in (0.5, 0.9))
         assert got[c] == (n, *want), c
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_duplicate_publications_per_day(spark, scale):
+    msgs = sorted(_messages(spark, scale), key=lambda m: (m.msg_timestamp, m.topic_partition, m.msg_offset))
+    seen = set()
+    want = {}
+    for m in msgs:
+        day = m.msg_timestamp.date()
+        value = None if m.msg_value is None else bytes(m.msg_value)
+        row = want.setdefault(day, [0, 0, set()])
+        row[0] += 1
+        if value in seen:
+            row[1] += 1
+            key = _text(m.msg_key)
+            if key is not None:
+                row[2].add(key)
+        seen.add(value)
+    want = {d: (n, r, len(k)) for d, (n, r, k) in want.items()}
+    got = {r.publish_date: (r.messages, r.repeats, r.repeated_keys)
+           for r in topic_jobs.duplicate_publication_report(spark, _folder(scale)).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_pipeline_reconciliation_counts(spark, scale):
+    folder = _folder(scale)
+
+    def day(ms):
+        return None if ms is None else (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).date()
+
+    want = {}
+    for m in _messages(spark, scale):
+        want.setdefault(day(reference_parse(m.msg_value)["timestamp_iso"]), [0, 0, 0])[0] += 1
+    for m in spark.read.parquet(os.path.join(folder, "cleansed_messages.parquet")).collect():
+        want.setdefault(day(reference_parse(m.msg_value)["timestamp_iso"]), [0, 0, 0])[1] += 1
+    for r in spark.read.parquet(os.path.join(folder, "served_postings.parquet")).select("timestamp_iso").collect():
+        want.setdefault(day(r[0]), [0, 0, 0])[2] += 1
+    got = {r.posting_date: [r.raw_messages, r.cleansed_messages, r.served_rows]
+           for r in topic_jobs.pipeline_reconciliation(spark, folder).collect()}
+    assert got == want
