@@ -163,3 +163,37 @@ def crawl_report(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int = PAGE_L
         F.col("last_page").cast("int"),
         reason.alias("stop_reason"),
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named ``listing_pages``) for the
+# default crawl parameters: a budget of 5000 ads, 50 ads per page (page cap 101).
+
+SELECT_LISTING_PAGES_SQL = """
+WITH d AS (SELECT DISTINCT crawl_id, page, status, body FROM listing_pages WHERE page <= 5000 // 50 + 1),
+c AS (
+  SELECT crawl_id, page,
+         CASE WHEN status BETWEEN 200 AND 299 AND body IS NOT NULL AND json_valid(body)
+              THEN json_type(body) = 'OBJECT' ELSE false END AS ok
+  FROM d),
+n AS (
+  SELECT c.crawl_id, c.page,
+         CASE WHEN json_type(d.body, '$.ads') = 'ARRAY' THEN json_array_length(d.body, '$.ads') END AS n_ads
+  FROM c JOIN d USING (crawl_id, page) WHERE c.ok),
+e AS (SELECT *, min(CASE WHEN coalesce(n_ads, 0) = 0 THEN page END) OVER (PARTITION BY crawl_id) AS first_empty FROM n),
+k AS (
+  SELECT crawl_id, page, n_ads,
+         coalesce(sum(n_ads) OVER (PARTITION BY crawl_id ORDER BY page
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS ads_before
+  FROM e WHERE first_empty IS NULL OR page < first_empty)
+SELECT crawl_id, page, CAST(n_ads AS INTEGER) AS n_ads, CAST(ads_before AS INTEGER) AS ads_before
+FROM k WHERE ads_before < 5000
+"""
+
+ASSIGN_CHUNKS_SQL = f"""
+WITH s AS ({SELECT_LISTING_PAGES_SQL}),
+a AS (SELECT crawl_id, page, CAST(unnest(range(n_ads)) AS INTEGER) AS pos, ads_before FROM s),
+q AS (SELECT crawl_id, page, pos, CAST(ads_before + pos + 1 AS BIGINT) AS seq FROM a)
+SELECT crawl_id, page, pos, seq, lpad(CAST((seq + 999) // 1000 AS VARCHAR), 3, '0') AS chunk,
+       CAST(seq - ((seq + 999) // 1000 - 1) * 1000 AS INTEGER) AS chunk_row
+FROM q
+"""

@@ -120,3 +120,12 @@ def test_tabulate_keeps_number_text(spark):
     row = listing.tabulate_ads(listing.explode_listing_pages(pages)).first()
     assert (row.ad_id, row.region, row.category) == ("13000", "13000", "1.0")
     assert row.min_salary is None and row.max_salary == 7.5 and row.list_time is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_listing_queries_match_reference_sql(spark, scale):
+    from tests.oracle import assert_matches
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_matches(listing_jobs.select_listing_pages(spark, folder), folder, listing.SELECT_LISTING_PAGES_SQL)
+    assert_matches(listing_jobs.assign_chunks(spark, folder), folder, listing.ASSIGN_CHUNKS_SQL)
