@@ -85,3 +85,27 @@ def test_unusable_times_give_null_instead_of_failing(spark):
         ms_hour_start(F.col("ms")).alias("h"),
     ).collect()
     assert all(r.iso is None and r.d is None and r.w is None and r.h is not None for r in rows)
+
+
+def test_round_trip_property(spark):
+    """Formatting then parsing floors any time to whole seconds, in zones without
+    offset changes in the sampled years (1980-2100)."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(min_value=315_532_800_000, max_value=4_102_444_800_000),
+           st.sampled_from(["UTC", "Asia/Ho_Chi_Minh", "Asia/Kolkata"]))
+    def collect(ms, zone):
+        values.append((ms, zone))
+
+    collect()
+    df = spark.createDataFrame(values, "ms bigint, zone string")
+    bad = []
+    for zone in {z for _, z in values}:
+        part = df.where(F.col("zone") == zone)
+        back = part.select("ms", iso_to_epoch_ms(epoch_ms_to_iso(F.col("ms"), NOW, zone), NOW, zone).alias("b"))
+        bad += back.where(F.col("b") != F.floor(F.col("ms") / 1000) * 1000).collect()
+    assert not bad, bad[:5]
