@@ -87,8 +87,9 @@ def read_topic_stream(
 
 
 # Offsets of a folder topic: the writing task is the partition, and the offset
-# is the micro-batch id in the high bits and the row's number within the task
-# in the low 33 bits (Spark numbers rows per task below 2**33).
+# is the write number (a publish call, or a stream's micro-batch id) in the high
+# bits and the row's number within the task in the low 33 bits (Spark numbers
+# rows per task below 2**33).
 ROW_BITS = 33
 
 
@@ -110,7 +111,9 @@ def publish_messages(messages: DataFrame, topic: Topic) -> None:
     """Append ``(msg_key, msg_value)`` rows to the topic and wait for the write.
 
     The call returns once every record is acknowledged (Kafka) or committed
-    (folder); a failed task is retried by Spark, and a failed job raises.
+    (folder); a failed task is retried by Spark, and a failed job raises.  In a
+    folder topic each call writes its own ``write=N`` sub-folder, so positions
+    stay unique and grow from one publish to the next.
     """
     if topic.is_kafka:
         (
@@ -122,7 +125,27 @@ def publish_messages(messages: DataFrame, topic: Topic) -> None:
             .save()
         )
         return
-    with_log_columns(messages).write.mode("append").parquet(topic.path)
+    write_no = _next_write_number(messages.sparkSession, topic.path)
+    with_log_columns(messages, write_no).write.mode("errorifexists").parquet(f"{topic.path}/write={write_no:012d}")
+
+
+def _next_write_number(spark: SparkSession, path: str) -> int:
+    """One more than the highest ``write=N`` sub-folder of a folder topic (0 if none).
+
+    Only the folder's directory listing is read.  Folder topics assume one
+    publisher at a time, as a single producer per topic does.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    numbers = [
+        int(status.getPath().getName().split("=", 1)[1])
+        for status in fs.listStatus(hpath)
+        if status.isDirectory() and status.getPath().getName().startswith("write=")
+    ]
+    return max(numbers) + 1 if numbers else 0
 
 
 def _folder_batch_writer(path: str):
