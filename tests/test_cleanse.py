@@ -22,7 +22,7 @@ def _f32(x: float) -> float:
     return struct.unpack("f", struct.pack("f", x))[0]
 
 
-def reference_parse(value: bytes | None) -> dict:
+def plain_parse(value: bytes | None) -> dict:
     """Decode one message the slow way, keeping number literals as written."""
     empty = {name: None for name, _ in PARSED_FIELDS}
     if value is None:
@@ -77,7 +77,7 @@ def test_parse_matches_plain_python_decoder(spark, scale):
     assert len(parsed) == raw.count()
     bad = []
     for row in parsed:
-        want = reference_parse(values[(row.topic_partition, row.msg_offset)])
+        want = plain_parse(values[(row.topic_partition, row.msg_offset)])
         for name, _ in PARSED_FIELDS:
             if not _same(want[name], row[name]):
                 bad.append((row.msg_offset, name, want[name], row[name]))

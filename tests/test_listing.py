@@ -13,7 +13,7 @@ from jobpulse.sources import listing
 PAGE_SCHEMA = "crawl_id string, page int, fetched_at timestamp, status int, body string"
 
 
-def reference_selection(rows, total=5000, limit=50):
+def plain_selection(rows, total=5000, limit=50):
     """The collector's loop over landed pages, written out directly."""
     pages = {}
     for crawl, page, _, status, body in rows:
@@ -78,7 +78,7 @@ def test_selection_on_made_up_pages(spark):
     rows = synthetic_pages()
     pages = spark.createDataFrame(rows, PAGE_SCHEMA)
     got = _collect_selection(listing.select_listing_pages(pages))
-    assert got == reference_selection(rows)
+    assert got == plain_selection(rows)
     assert {p for c, p in got if c == "c1"} == {1, 3}
     assert sum(n for (c, _), (n, _) in got.items() if c == "c2") == 5000
 
@@ -89,9 +89,9 @@ def test_selection_on_landed_pages(spark, scale):
     rows = [tuple(r) for r in spark.read.parquet(os.path.join(folder, "listing_pages.parquet"))
             .select("crawl_id", "page", "fetched_at", "status", "body").collect()]
     got = _collect_selection(listing_jobs.select_listing_pages(spark, folder))
-    assert got == reference_selection(rows)
+    assert got == plain_selection(rows)
     small = _collect_selection(listing_jobs.select_listing_pages(spark, folder, total=120))
-    assert small == reference_selection(rows, total=120)
+    assert small == plain_selection(rows, total=120)
 
 
 def test_chunks_number_ads_in_order(spark):

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from jobpulse.plans import serving_reports, topic_jobs
-from tests.test_cleanse import reference_parse
+from tests.test_cleanse import plain_parse
 
 SCALES = ["sf0.01", "odd"]
 
@@ -39,7 +39,7 @@ def test_malformed_messages_are_those_with_no_field(spark, scale):
     want = {
         (m.topic_partition, m.msg_offset)
         for m in _messages(spark, scale)
-        if all(v is None for v in reference_parse(m.msg_value).values())
+        if all(v is None for v in plain_parse(m.msg_value).values())
     }
     got = {(r.topic_partition, r.msg_offset) for r in topic_jobs.malformed_message_report(spark, _folder(scale)).collect()}
     assert got == want and got
@@ -63,7 +63,7 @@ def test_late_messages_per_publish_day(spark, scale):
     for m in _messages(spark, scale):
         ts = m.msg_timestamp.replace(tzinfo=dt.timezone.utc)
         day = ts.date()
-        posted = reference_parse(m.msg_value)["timestamp_iso"]
+        posted = plain_parse(m.msg_value)["timestamp_iso"]
         row = want.setdefault(day, [0, 0, 0, None])
         row[0] += 1
         if posted is not None:
@@ -149,9 +149,9 @@ def test_pipeline_reconciliation_counts(spark, scale):
 
     want = {}
     for m in _messages(spark, scale):
-        want.setdefault(day(reference_parse(m.msg_value)["timestamp_iso"]), [0, 0, 0])[0] += 1
+        want.setdefault(day(plain_parse(m.msg_value)["timestamp_iso"]), [0, 0, 0])[0] += 1
     for m in spark.read.parquet(os.path.join(folder, "cleansed_messages.parquet")).collect():
-        want.setdefault(day(reference_parse(m.msg_value)["timestamp_iso"]), [0, 0, 0])[1] += 1
+        want.setdefault(day(plain_parse(m.msg_value)["timestamp_iso"]), [0, 0, 0])[1] += 1
     for r in spark.read.parquet(os.path.join(folder, "served_postings.parquet")).select("timestamp_iso").collect():
         want.setdefault(day(r[0]), [0, 0, 0])[2] += 1
     got = {r.posting_date: [r.raw_messages, r.cleansed_messages, r.served_rows]
