@@ -18,7 +18,13 @@ from jobpulse.functions.text import decimal_text_to_double
 from jobpulse.functions.time import iso_to_epoch_ms
 from jobpulse.operators.cleanse import encode_raw_messages
 from jobpulse.settings import LOCAL_ZONE
-from jobpulse.sources.chunk_files import CSV_PATTERN, file_ingest_report, normalize_missing, read_posting_files
+from jobpulse.sources.chunk_files import (
+    CSV_PATTERN,
+    file_ingest_report,
+    list_landed_files,
+    normalize_missing,
+    read_posting_files,
+)
 from jobpulse.sources.topics import Topic, publish_messages
 
 # The columns each published message carries.
@@ -78,13 +84,16 @@ def ingest_chunk_files_to_topic(
     ``with_crawl_id`` each message also names the crawl folder it came from.
     """
     rows = prepare_rows(read_posting_files(spark, landing_root, pattern), now_ms, zone)
+    report = file_ingest_report(spark, landing_root, pattern)
+    if not list_landed_files(spark, landing_root, pattern).take(1):
+        return PublishResult(rows=rows.drop("list_time"), report=report)
     fields = MESSAGE_FIELDS
     if with_crawl_id:
         rows = rows.withColumn("crawl_id", crawl_of(F.col("file_path")))
         fields = MESSAGE_FIELDS + ("crawl_id",)
     messages = encode_raw_messages(rows.withColumnRenamed("msg_key", "_key"), key="_key", columns=fields)
     publish_messages(messages, raw)
-    return PublishResult(rows=rows.drop("list_time", "crawl_id"), report=file_ingest_report(spark, landing_root, pattern))
+    return PublishResult(rows=rows.drop("list_time", "crawl_id"), report=report)
 
 
 def crawl_of(file_path):

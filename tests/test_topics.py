@@ -24,3 +24,14 @@ def test_publish_then_read_round_trip(spark, scratch_dir):
     assert len(back) == 400 and all(r.msg_timestamp is not None for r in back)
     # Positions stay unique across the two publishes.
     assert len(set(positions)) == 400
+
+
+def test_publishing_an_empty_landing_folder_writes_nothing(spark, scratch_dir):
+    from jobpulse.plans.publish import ingest_chunk_files_to_topic
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    topic = Topic(path=os.path.join(scratch_dir, "raw"))
+    result = ingest_chunk_files_to_topic(spark, landing, topic, now_ms=0)
+    assert result.rows.count() == 0 and result.report.count() == 0
+    assert not os.path.exists(topic.path)
