@@ -44,7 +44,8 @@ def chunked_ads(
     """Kept ads with chunk, row in chunk, ids as text and the local ISO posting time."""
     ads = listing.assign_chunks(listing.explode_listing_pages(pages, total, limit), size)
     fields = [("ad_id", "string"), ("list_id", "string"), ("list_time", "bigint")]
-    typed = with_json_fields(ads.select("crawl_id", "chunk", "chunk_row", "ad_json"), F.col("ad_json"), fields)
+    base = ads.select("crawl_id", "page", "pos", "literals", "chunk", "chunk_row", "ad_json")
+    typed = listing.with_page_literals(with_json_fields(base, F.col("ad_json"), fields))
     return typed.select(
         "crawl_id",
         "chunk",

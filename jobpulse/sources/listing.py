@@ -83,22 +83,80 @@ def selected_pages_with_body(pages: DataFrame, total: int = CRAWL_TOTAL, limit:
     return chosen.select("crawl_id", "page", F.col("n_ads").cast("int"), "ads_before", "body")
 
 
+# Text fields of an ad whose JSON number literals must be kept as written.
+TEXT_KEYS = ("ad_id", "list_id", "subject", "company_name", "region", "category")
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _page_literals(body) -> F.Column:
+    """Per text key, the number literals of the page body in document order.
+
+    Null unless the page holds a decimal number under one of the keys: Spark's
+    JSON parser re-prints decimals (``102000000.0`` becomes ``1.02E8``), so only
+    those pages need the literals.
+    """
+    keys = "|".join(TEXT_KEYS)
+    has_decimal = body.rlike('"(?:' + keys + r')"\s*:\s*-?[0-9]+[.eE]')
+    arrays = [
+        F.regexp_extract_all(body, F.lit('"' + k + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]"), F.lit(1)).alias(k)
+        for k in TEXT_KEYS
+    ]
+    return F.when(has_decimal, F.struct(*arrays))
+
+
 def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int = PAGE_LIMIT) -> DataFrame:
     """One row per ad of the kept pages: position in the page and the ad's JSON text.
 
     Positions count from 0; the JSON text keeps the ad's keys in their order.
     ``ads_before`` is carried so ads can be numbered within a crawl without
-    another sort.
+    another sort, and ``literals`` (see ``_page_literals``) so text fields can
+    keep decimal literals as written.
     """
     chosen = selected_pages_with_body(pages, total, limit)
     ads = F.from_json(F.col("body"), "ads array<string>").getField("ads")
-    return chosen.select("crawl_id", "page", "ads_before", F.posexplode(ads).alias("pos", "ad_json"))
+    return chosen.select(
+        "crawl_id",
+        "page",
+        "ads_before",
+        _page_literals(F.col("body")).alias("literals"),
+        F.posexplode(ads).alias("pos", "ad_json"),
+    )
+
+
+def with_page_literals(typed: DataFrame) -> DataFrame:
+    """Replace re-printed decimals in text fields by the literal from the page body.
+
+    An ad's literal for key ``k`` is found by counting the numeric ``k`` values
+    of the earlier ads on the same page; the window runs per page inside the
+    crawl partitioning the ads already have.  Applied only where a page holds
+    decimal text values and the ad has exactly one numeric ``k``.
+    """
+    keys = [k for k in TEXT_KEYS if k in typed.columns]
+    earlier = Window.partitionBy("crawl_id", "page").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    has = F.col("literals").isNotNull()
+    counts = {
+        f"_n_{k}": F.when(has, F.size(F.regexp_extract_all(F.col("ad_json"), F.lit('"' + k + r'":(-?[0-9])'), F.lit(1))))
+        for k in keys
+    }
+    staged = typed.withColumns(counts)
+    staged = staged.withColumns({f"_b_{k}": F.coalesce(F.sum(f"_n_{k}").over(earlier), F.lit(0)) for k in keys})
+    fixes = {}
+    for k in keys:
+        literal = F.element_at(F.col("literals").getField(k), (F.col(f"_b_{k}") + 1).cast("int"))
+        reprinted = F.col(k).rlike(r"^-?[0-9][0-9]*[.eE]")
+        fixes[k] = F.when(has & reprinted & (F.col(f"_n_{k}") == 1), literal).otherwise(F.col(k))
+    helpers = [f"_{p}_{k}" for k in keys for p in ("n", "b")]
+    return staged.withColumns(fixes).drop(*helpers)
 
 
 def tabulate_ads(ads: DataFrame) -> DataFrame:
     """Ads typed on the ad schema; absent keys are null, other keys are ignored."""
     names = [name for name, _ in AD_FIELDS]
-    typed = with_json_fields(ads.select("crawl_id", "page", "pos", "ad_json"), F.col("ad_json"), AD_FIELDS)
+    literals = "literals" if "literals" in ads.columns else None
+    base = ads.select("crawl_id", "page", "pos", "ad_json", *([literals] if literals else []))
+    typed = with_json_fields(base, F.col("ad_json"), AD_FIELDS)
+    if literals:
+        typed = with_page_literals(typed)
     return typed.select("crawl_id", "page", "pos", *names)
 
 

@@ -129,3 +129,21 @@ def test_listing_queries_match_reference_sql(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_matches(listing_jobs.select_listing_pages(spark, folder), folder, listing.SELECT_LISTING_PAGES_SQL)
     assert_matches(listing_jobs.assign_chunks(spark, folder), folder, listing.ASSIGN_CHUNKS_SQL)
+
+
+def test_decimal_ids_in_pages_keep_their_literal(spark):
+    # Made-up ads with decimal and exponent literals that Spark would re-print.
+    body = (
+        '{"ads": [{"ad_id": 102000000.0, "list_id": 5, "region": "13000", "subject": "a \\"ad_id\\": 7"},'
+        ' {"ad_id": "x", "list_id": 1.50, "category": 1e7},'
+        ' {"list_id": 2, "region": 13000.0, "age_range": {"min": 1.0}},'
+        ' {"ad_id": 3.0E+2, "company_name": 12.0}]}'
+    )
+    pages = spark.createDataFrame([("c", 1, None, 200, body), ("c", 2, None, 200, '{"ads": [{"ad_id": 1}]}')],
+                                  PAGE_SCHEMA)
+    got = {(r.page, r.pos): r for r in listing.tabulate_ads(listing.explode_listing_pages(pages)).collect()}
+    assert (got[(1, 0)].ad_id, got[(1, 0)].list_id, got[(1, 0)].region) == ("102000000.0", "5", "13000")
+    assert (got[(1, 1)].ad_id, got[(1, 1)].list_id, got[(1, 1)].category) == ("x", "1.50", "1e7")
+    assert (got[(1, 2)].list_id, got[(1, 2)].region) == ("2", "13000.0")
+    assert (got[(1, 3)].ad_id, got[(1, 3)].company_name) == ("3.0E+2", "12.0")
+    assert got[(2, 0)].ad_id == "1"

@@ -31,3 +31,8 @@ def test_company_key_runs_after_pre_aggregation(spark, sf001):
 def test_page_selection_shuffles_once(spark, sf001):
     plan = plan_text(listing_jobs.select_listing_pages(spark, sf001))
     assert plan.count("Exchange") == 1
+
+
+def test_ad_table_shuffles_once(spark, sf001):
+    plan = plan_text(listing_jobs.tabulate_ads(spark, sf001))
+    assert plan.count("Exchange") == 1
