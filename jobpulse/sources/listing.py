@@ -114,13 +114,24 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
     """
     chosen = selected_pages_with_body(pages, total, limit)
     ads = F.from_json(F.col("body"), "ads array<string>").getField("ads")
-    return chosen.select(
+    # Spark gives a string element's content without quotes; pages holding an
+    # element that is not an object are also parsed as variants, which render
+    # any element as JSON text (objects keep the string form: it keeps key order).
+    odd = F.exists(ads, lambda x: x.isNull() | ~x.startswith("{"))
+    variants = F.when(odd, F.from_json(F.col("body"), "ads array<variant>").getField("ads"))
+    exploded = chosen.select(
         "crawl_id",
         "page",
         "ads_before",
         _page_literals(F.col("body")).alias("literals"),
-        F.posexplode(ads).alias("pos", "ad_json"),
+        variants.alias("_variants"),
+        F.posexplode(ads).alias("pos", "_text"),
     )
+    element = F.element_at(F.col("_variants"), F.col("pos") + 1)
+    as_json = F.when(
+        F.col("_variants").isNotNull() & ~F.schema_of_variant(element).startswith("OBJECT"), F.to_json(element)
+    ).otherwise(F.col("_text"))
+    return exploded.select("crawl_id", "page", "ads_before", "literals", "pos", as_json.alias("ad_json"))
 
 
 def with_page_literals(typed: DataFrame) -> DataFrame:

@@ -147,3 +147,12 @@ def test_decimal_ids_in_pages_keep_their_literal(spark):
     assert (got[(1, 2)].list_id, got[(1, 2)].region) == ("2", "13000.0")
     assert (got[(1, 3)].ad_id, got[(1, 3)].company_name) == ("3.0E+2", "12.0")
     assert got[(2, 0)].ad_id == "1"
+
+
+def test_elements_that_are_not_objects_stay_json(spark):
+    # Made-up page whose ads array mixes objects with other JSON values.
+    body = '{"ads": [{"b": 1, "a": 2.5}, "x", 5, null, [1, "y"], true]}'
+    pages = spark.createDataFrame([("c", 1, None, 200, body)], PAGE_SCHEMA)
+    got = [r.ad_json for r in listing.explode_listing_pages(pages).orderBy("pos").collect()]
+    assert [json.loads(g) for g in got] == json.loads(body)["ads"]
+    assert got[0].index('"b"') < got[0].index('"a"')
