@@ -7,6 +7,7 @@ before the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +50,18 @@ def retention_cutoff_ms(as_of_ms: int, days: int = RETENTION_DAYS) -> int:
 
 
 def apply_retention(table: DataFrame, as_of_ms: int, days: int = RETENTION_DAYS) -> DataFrame:
-    """Rows posted at or after ``as_of - days``; rows without a time are dropped."""
-    return table.where(F.col("timestamp_iso") >= F.lit(retention_cutoff_ms(as_of_ms, days)))
+    """Rows posted at or after ``as_of - days``; rows without a time are dropped.
+
+    On the stored serving table (partitioned by ``event_date``, the UTC date of
+    the posting time) the same bound is also stated on the partition column,
+    so whole expired partitions are never listed or read.
+    """
+    cutoff = retention_cutoff_ms(as_of_ms, days)
+    kept = table.where(F.col("timestamp_iso") >= F.lit(cutoff))
+    if "event_date" in table.columns:
+        first_day = dt.datetime.fromtimestamp(cutoff / 1000, dt.timezone.utc).date()
+        kept = kept.where(F.col("event_date") >= F.lit(first_day))
+    return kept
 
 
 def summarize_salaries(table: DataFrame, by: Sequence[str] = ("region", "category", "salary_tier")) -> DataFrame:

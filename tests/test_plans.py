@@ -36,3 +36,25 @@ def test_page_selection_shuffles_once(spark, sf001):
 def test_ad_table_shuffles_once(spark, sf001):
     plan = plan_text(listing_jobs.tabulate_ads(spark, sf001))
     assert plan.count("Exchange") == 1
+
+
+def test_retention_prunes_serving_partitions(spark, scratch_dir):
+    import os
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from jobpulse.operators.serving import apply_retention
+    from jobpulse.schemas import SERVING_COLUMNS
+    from jobpulse.streaming import serving_load
+
+    table = f"jp_prune_{uuid.uuid4().hex[:8]}.serving"
+    serving_load.create_serving_table(spark, table, os.path.join(scratch_dir, "db"))
+    rows = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "served_postings.parquet"))
+    serving_load.batch_loader(table, "t")(rows.select(*SERVING_COLUMNS), 0)
+    as_of = 1798761600000
+    kept = apply_retention(spark.table(table), as_of)
+    assert "PartitionFilters: [isnotnull(event_date" in plan_text(kept)
+    flat = apply_retention(rows, as_of)
+    assert kept.select(*SERVING_COLUMNS).exceptAll(flat.select(*SERVING_COLUMNS)).count() == 0
+    assert kept.count() == flat.count()
