@@ -117,15 +117,26 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
     # Spark gives a string element's content without quotes; pages holding an
     # element that is not an object are also parsed as variants, which render
     # any element as JSON text (objects keep the string form: it keeps key order).
-    odd = F.exists(ads, lambda x: x.isNull() | ~x.startswith("{"))
-    variants = F.when(odd, F.from_json(F.col("body"), "ads array<variant>").getField("ads"))
-    exploded = chosen.select(
+    odd = F.exists(F.col("_ads"), lambda x: x.isNull() | ~x.startswith("{"))
+    # Page-level values are computed in their own projection below the explode,
+    # so they run once per page and the page body is not copied into every ad.
+    per_page = chosen.select(
         "crawl_id",
         "page",
         "ads_before",
         _page_literals(F.col("body")).alias("literals"),
-        variants.alias("_variants"),
-        F.posexplode(ads).alias("pos", "_text"),
+        F.col("body"),
+        ads.alias("_ads"),
+    ).select(
+        "crawl_id",
+        "page",
+        "ads_before",
+        "literals",
+        "_ads",
+        F.when(odd, F.from_json(F.col("body"), "ads array<variant>").getField("ads")).alias("_variants"),
+    )
+    exploded = per_page.select(
+        "crawl_id", "page", "ads_before", "literals", "_variants", F.posexplode("_ads").alias("pos", "_text")
     )
     element = F.element_at(F.col("_variants"), F.col("pos") + 1)
     as_json = F.when(
