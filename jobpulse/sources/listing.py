@@ -88,20 +88,24 @@ TEXT_KEYS = ("ad_id", "list_id", "subject", "company_name", "region", "category"
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def _page_literals(body) -> F.Column:
-    """Per text key, the number literals of the page body in document order.
+def _page_literals(body: F.Column, ads: F.Column) -> F.Column:
+    """Per text key: the page's number literals in document order, and per ad the
+    count of its numeric values for the key and the count on earlier ads.
 
     Null unless the page holds a decimal number under one of the keys: Spark's
     JSON parser re-prints decimals (``102000000.0`` becomes ``1.02E8``), so only
-    those pages need the literals.
+    those pages need the literals.  Everything is array work within the page.
     """
     keys = "|".join(TEXT_KEYS)
     has_decimal = body.rlike('"(?:' + keys + r')"\s*:\s*-?[0-9]+[.eE]')
-    arrays = [
-        F.regexp_extract_all(body, F.lit('"' + k + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]"), F.lit(1)).alias(k)
-        for k in TEXT_KEYS
-    ]
-    return F.when(has_decimal, F.struct(*arrays))
+    fields = []
+    for k in TEXT_KEYS:
+        literals = F.regexp_extract_all(body, F.lit('"' + k + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]"), F.lit(1))
+        pattern = F.lit('"' + k + r'":(-?[0-9])')
+        counts = F.transform(ads, lambda x: F.size(F.regexp_extract_all(x, pattern, F.lit(1))))
+        before = F.transform(counts, lambda c, i: F.aggregate(F.slice(counts, 1, i), F.lit(0), lambda a, b: a + b))
+        fields += [literals.alias(k), counts.alias(f"n_{k}"), before.alias(f"b_{k}")]
+    return F.when(has_decimal, F.struct(*fields))
 
 
 def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int = PAGE_LIMIT) -> DataFrame:
@@ -124,14 +128,13 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
         "crawl_id",
         "page",
         "ads_before",
-        _page_literals(F.col("body")).alias("literals"),
         F.col("body"),
         ads.alias("_ads"),
     ).select(
         "crawl_id",
         "page",
         "ads_before",
-        "literals",
+        _page_literals(F.col("body"), F.col("_ads")).alias("literals"),
         "_ads",
         F.when(odd, F.from_json(F.col("body"), "ads array<variant>").getField("ads")).alias("_variants"),
     )
@@ -148,27 +151,22 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
 def with_page_literals(typed: DataFrame) -> DataFrame:
     """Replace re-printed decimals in text fields by the literal from the page body.
 
-    An ad's literal for key ``k`` is found by counting the numeric ``k`` values
-    of the earlier ads on the same page; the window runs per page inside the
-    crawl partitioning the ads already have.  Applied only where a page holds
-    decimal text values and the ad has exactly one numeric ``k``.
+    An ad's literal for key ``k`` is the page's literal number ``b + 1`` where
+    ``b`` counts the numeric ``k`` values on earlier ads of the page (see
+    ``_page_literals``).  Applied only where a page holds decimal text values
+    and the ad has exactly one numeric ``k``; no shuffle or sort is involved.
     """
     keys = [k for k in TEXT_KEYS if k in typed.columns]
-    earlier = Window.partitionBy("crawl_id", "page").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    has = F.col("literals").isNotNull()
-    counts = {
-        f"_n_{k}": F.when(has, F.size(F.regexp_extract_all(F.col("ad_json"), F.lit('"' + k + r'":(-?[0-9])'), F.lit(1))))
-        for k in keys
-    }
-    staged = typed.withColumns(counts)
-    staged = staged.withColumns({f"_b_{k}": F.coalesce(F.sum(f"_n_{k}").over(earlier), F.lit(0)) for k in keys})
+    lits = F.col("literals")
+    slot = F.col("pos") + 1
     fixes = {}
     for k in keys:
-        literal = F.element_at(F.col("literals").getField(k), (F.col(f"_b_{k}") + 1).cast("int"))
+        count = F.element_at(lits.getField(f"n_{k}"), slot)
+        before = F.element_at(lits.getField(f"b_{k}"), slot)
+        literal = F.element_at(lits.getField(k), before + 1)
         reprinted = F.col(k).rlike(r"^-?[0-9][0-9]*[.eE]")
-        fixes[k] = F.when(has & reprinted & (F.col(f"_n_{k}") == 1), literal).otherwise(F.col(k))
-    helpers = [f"_{p}_{k}" for k in keys for p in ("n", "b")]
-    return staged.withColumns(fixes).drop(*helpers)
+        fixes[k] = F.when(lits.isNotNull() & reprinted & (count == 1), literal).otherwise(F.col(k))
+    return typed.withColumns(fixes)
 
 
 def tabulate_ads(ads: DataFrame) -> DataFrame:
