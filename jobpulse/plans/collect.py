@@ -43,7 +43,7 @@ def chunked_ads(
 ) -> DataFrame:
     """Kept ads with chunk, row in chunk, ids as text and the local ISO posting time."""
     ads = listing.assign_chunks(listing.explode_listing_pages(pages, total, limit), size)
-    fields = [("ad_id", "string"), ("list_id", "string"), ("list_time", "bigint")]
+    fields = [(k, "string") for k in listing.TEXT_KEYS] + [("list_time", "bigint")]
     base = ads.select("crawl_id", "page", "pos", "literals", "chunk", "chunk_row", "ad_json")
     typed = listing.with_page_literals(with_json_fields(base, F.col("ad_json"), fields))
     return typed.select(
@@ -51,8 +51,7 @@ def chunked_ads(
         "chunk",
         "chunk_row",
         "ad_json",
-        "ad_id",
-        "list_id",
+        *listing.TEXT_KEYS,
         epoch_ms_to_iso(F.col("list_time"), now_ms, zone).alias("timestamp_iso"),
     )
 
@@ -65,8 +64,12 @@ def _cell(value) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
-def render_chunk(ads: list[dict]) -> tuple[str, str]:
-    """CSV and JSON text of one chunk of ads (each already holding timestamp_iso)."""
+def render_chunk(ads: list[dict], exact: list[dict] | None = None) -> tuple[str, str]:
+    """CSV and JSON text of one chunk of ads (each already holding timestamp_iso).
+
+    ``exact`` optionally gives, per ad, the literal text of number-valued fields
+    as written in the page; CSV cells use it instead of Python's re-printing.
+    """
     columns: dict[str, None] = {}
     for ad in ads:
         for key in ad:
@@ -75,8 +78,15 @@ def render_chunk(ads: list[dict]) -> tuple[str, str]:
     out = io.StringIO()
     writer = csv.writer(out, lineterminator="\n", quoting=csv.QUOTE_MINIMAL)
     writer.writerow(names)
-    for ad in ads:
-        writer.writerow([_cell(ad.get(name)) for name in names])
+    for i, ad in enumerate(ads):
+        literal = exact[i] if exact else {}
+        row = []
+        for name in names:
+            value = ad.get(name)
+            text = literal.get(name)
+            is_number = isinstance(value, (int, float)) and not isinstance(value, bool)
+            row.append(text if is_number and text is not None else _cell(value))
+        writer.writerow(row)
     records = [{name: ad.get(name) for name in names} for ad in ads]
     return "﻿" + out.getvalue(), json.dumps(records, ensure_ascii=False)
 
@@ -86,15 +96,16 @@ def _chunk_writer(out_root: str):
         from pyarrow import fs as pafs
 
         group = group.sort_values("chunk_row")
-        ads = []
-        for text, stamp in zip(group["ad_json"], group["timestamp_iso"]):
-            ad = json.loads(text)
+        ads, exact = [], []
+        for record in group.to_dict("records"):
+            ad = json.loads(record["ad_json"])
             if not isinstance(ad, dict):
                 ad = {"value": ad}
-            ad["timestamp_iso"] = stamp
+            ad["timestamp_iso"] = record["timestamp_iso"]
             ads.append(ad)
+            exact.append({k: record[k] for k in listing.TEXT_KEYS if isinstance(record[k], str)})
         crawl, chunk = group["crawl_id"].iloc[0], group["chunk"].iloc[0]
-        csv_text, json_text = render_chunk(ads)
+        csv_text, json_text = render_chunk(ads, exact)
         filesystem, base = pafs.FileSystem.from_uri(out_root)
         folder = f"{base.rstrip('/')}/{crawl}"
         filesystem.create_dir(folder, recursive=True)
@@ -115,7 +126,8 @@ def _chunk_writer(out_root: str):
 
 def write_chunk_files(ads: DataFrame, out_root: str) -> DataFrame:
     """Write every (crawl, chunk) group as its CSV and JSON files; one row per chunk written."""
-    grouped = ads.select("crawl_id", "chunk", "chunk_row", "ad_json", "timestamp_iso").groupBy("crawl_id", "chunk")
+    columns = ["crawl_id", "chunk", "chunk_row", "ad_json", "timestamp_iso", *listing.TEXT_KEYS]
+    grouped = ads.select(*columns).groupBy("crawl_id", "chunk")
     return grouped.applyInPandas(_chunk_writer(out_root), WRITTEN_DDL)
 
 
@@ -136,4 +148,4 @@ def crawl_pages_to_chunk_files(
     ads = chunked_ads(pages, now_ms, total, limit, size, zone)
     written = write_chunk_files(ads, out_root)
     written.write.format("noop").mode("overwrite").save()
-    return ads.drop("ad_json"), written
+    return ads.select("crawl_id", "chunk", "chunk_row", "ad_id", "list_id", "timestamp_iso"), written

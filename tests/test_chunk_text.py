@@ -47,3 +47,11 @@ def test_cut_off_quote_is_reported():
     assert not ok and records == []
     ok, records = _parse_one("﻿a,b\n1,2\n3".encode("utf-8"))
     assert ok and records == [["a", "b"], ["1", "2"], ["3"]]
+
+
+def test_number_valued_text_keeps_its_literal_in_csv():
+    ads = [{"ad_id": 1.5, "list_id": 7, "subject": "x", "max_salary": 2.0}]
+    csv_text, _ = render_chunk(ads, [{"ad_id": "1.50", "list_id": "7", "subject": "x"}])
+    ok, records = _parse_one(csv_text.encode("utf-8"))
+    cells = dict(zip(records[0], records[1]))
+    assert cells == {"ad_id": "1.50", "list_id": "7", "subject": "x", "max_salary": "2.0"}
