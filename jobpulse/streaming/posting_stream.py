@@ -10,6 +10,7 @@ the job as soon as either query stops or fails.
 from __future__ import annotations
 
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class PostingStream:
 
     cleansed: StreamingQuery
     counters: StreamingQuery
+    spark: SparkSession
 
     @property
     def queries(self) -> tuple[StreamingQuery, StreamingQuery]:
@@ -109,25 +111,36 @@ def start_posting_stream(
         path=counters_path,
         available_now=available_now,
     )
-    return PostingStream(cleansed=cleansed_query, counters=counters_query)
+    return PostingStream(cleansed=cleansed_query, counters=counters_query, spark=spark)
 
 
 def await_posting_stream(stream: PostingStream, timeout_s: float | None = None) -> None:
-    """Wait until either query ends; then stop the other and raise its error, if any."""
-    spark = stream.cleansed.sparkSession
-    try:
-        if timeout_s is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(timeout_s)
-    finally:
-        spark.streams.resetTerminated()
+    """Wait until either query ends; then stop the other and raise its error, if any.
+
+    Other queries of the session ending do not end the wait.  With ``timeout_s``
+    the wait gives up after that many seconds and leaves both queries running.
+    """
+    spark = stream.spark
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
+    while all(q.isActive for q in stream.queries):
+        left = None if deadline is None else deadline - time.monotonic()
+        if left is not None and left <= 0:
+            return
+        try:
+            if left is None:
+                spark.streams.awaitAnyTermination()
+            else:
+                spark.streams.awaitAnyTermination(left)
+        except Exception:
+            pass  # the failed query's own exception is raised below
+        finally:
+            spark.streams.resetTerminated()
+    error = next((q.exception() for q in stream.queries if q.exception() is not None), None)
     for query in stream.queries:
-        error = query.exception()
-        if error is not None:
-            for other in stream.queries:
-                other.stop()
-            raise error
+        if query.isActive:
+            query.stop()
+    if error is not None:
+        raise error
 
 
 def run_until_drained(stream: PostingStream) -> None:
