@@ -66,10 +66,15 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 def read_topic_stream(
     spark: SparkSession,
     topic: Topic,
-    starting: str = "earliest",
+    starting: str = "latest",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The topic as a stream.  A folder topic is always read from its start."""
+    """The topic as a stream.
+
+    A Kafka topic starts at ``starting`` on the query's first start (``latest``
+    skips what is already there) and at its checkpoint afterwards; a folder
+    topic is always read from its start.
+    """
     if topic.is_kafka:
         df = (
             spark.readStream.format("kafka")

@@ -22,10 +22,16 @@ def _counts(df: DataFrame, window_col) -> DataFrame:
     )
 
 
+# Watermark on the processing-time column: it only moves forward, so no row is
+# ever late; the watermark just lets finished windows leave the state store.
+PROCESSING_WATERMARK = "10 seconds"
+_UNSET = object()
+
+
 def window_counters(
     cleansed: DataFrame,
     duration: str = COUNTER_WINDOW,
-    watermark: str | None = "10 seconds",
+    watermark=_UNSET,
     time_col: str | None = None,
 ) -> DataFrame:
     """Rows processed, succeeded and failed per tumbling window.
@@ -34,11 +40,15 @@ def window_counters(
     moves forward, so a watermark on it lets the state store drop finished
     windows without ever discarding a row.  With ``time_col`` (epoch
     milliseconds) the windows follow that time instead, as
-    ``posting_time_window_counters`` does for the posting time.
+    ``posting_time_window_counters`` does for the posting time; there a
+    watermark applies only when one is given, since it drops late rows.
     """
     if time_col is not None:
         timed = cleansed.withColumnRenamed(time_col, "timestamp_iso") if time_col != "timestamp_iso" else cleansed
-        return posting_time_window_counters(timed, duration, watermark if cleansed.isStreaming else None)
+        chosen = None if watermark is _UNSET else watermark
+        return posting_time_window_counters(timed, duration, chosen if cleansed.isStreaming else None)
+    if watermark is _UNSET:
+        watermark = PROCESSING_WATERMARK
     stamped = cleansed.withColumn("processed_at", F.current_timestamp())
     if watermark and cleansed.isStreaming:
         stamped = stamped.withWatermark("processed_at", watermark)
