@@ -64,11 +64,12 @@ def _cell(value) -> str:
     return json.dumps(value, ensure_ascii=False)
 
 
-def render_chunk(ads: list[dict], exact: list[dict] | None = None) -> tuple[str, str]:
+def render_chunk(ads: list[dict], exact: list[dict] | None = None, bom: bool = True) -> tuple[str, str]:
     """CSV and JSON text of one chunk of ads (each already holding timestamp_iso).
 
     ``exact`` optionally gives, per ad, the literal text of number-valued fields
     as written in the page; CSV cells use it instead of Python's re-printing.
+    ``bom`` starts the CSV with a UTF-8 byte order mark, as spreadsheet tools expect.
     """
     columns: dict[str, None] = {}
     for ad in ads:
@@ -88,10 +89,10 @@ def render_chunk(ads: list[dict], exact: list[dict] | None = None) -> tuple[str,
             row.append(text if is_number and text is not None else _cell(value))
         writer.writerow(row)
     records = [{name: ad.get(name) for name in names} for ad in ads]
-    return "﻿" + out.getvalue(), json.dumps(records, ensure_ascii=False)
+    return ("﻿" if bom else "") + out.getvalue(), json.dumps(records, ensure_ascii=False)
 
 
-def _chunk_writer(out_root: str):
+def _chunk_writer(out_root: str, formats: tuple[str, ...], bom: bool):
     def write(group: pd.DataFrame) -> pd.DataFrame:
         from pyarrow import fs as pafs
 
@@ -105,12 +106,14 @@ def _chunk_writer(out_root: str):
             ads.append(ad)
             exact.append({k: record[k] for k in listing.TEXT_KEYS if isinstance(record[k], str)})
         crawl, chunk = group["crawl_id"].iloc[0], group["chunk"].iloc[0]
-        csv_text, json_text = render_chunk(ads, exact)
+        csv_text, json_text = render_chunk(ads, exact, bom)
         filesystem, base = pafs.FileSystem.from_uri(out_root)
         folder = f"{base.rstrip('/')}/{crawl}"
         filesystem.create_dir(folder, recursive=True)
-        paths = []
+        paths = {"csv": None, "json": None}
         for suffix, text in (("csv", csv_text), ("json", json_text)):
+            if suffix not in formats:
+                continue
             path = f"{folder}/jobs_{chunk}.{suffix}"
             # Write under a name of this attempt, then move it into place, so a
             # retried or speculative task never leaves a half-written chunk.
@@ -118,17 +121,23 @@ def _chunk_writer(out_root: str):
             with filesystem.open_output_stream(staging) as stream:
                 stream.write(text.encode("utf-8"))
             filesystem.move(staging, path)
-            paths.append(path)
-        return pd.DataFrame([[crawl, chunk, len(ads), paths[0], paths[1]]], columns=WRITTEN_DDL_COLUMNS)
+            paths[suffix] = path
+        return pd.DataFrame([[crawl, chunk, len(ads), paths["csv"], paths["json"]]], columns=WRITTEN_DDL_COLUMNS)
 
     return write
 
 
-def write_chunk_files(ads: DataFrame, out_root: str) -> DataFrame:
-    """Write every (crawl, chunk) group as its CSV and JSON files; one row per chunk written."""
+def write_chunk_files(
+    ads: DataFrame, out_root: str, formats: tuple[str, ...] = ("csv", "json"), bom: bool = True
+) -> DataFrame:
+    """Write every (crawl, chunk) group as its files; one row per chunk written.
+
+    ``formats`` picks the copies: ``csv`` (header of the chunk's keys, nested
+    values as JSON text, optional BOM) and ``json`` (one array, explicit nulls).
+    """
     columns = ["crawl_id", "chunk", "chunk_row", "ad_json", "timestamp_iso", *listing.TEXT_KEYS]
     grouped = ads.select(*columns).groupBy("crawl_id", "chunk")
-    return grouped.applyInPandas(_chunk_writer(out_root), WRITTEN_DDL)
+    return grouped.applyInPandas(_chunk_writer(out_root, tuple(formats), bom), WRITTEN_DDL)
 
 
 def crawl_pages_to_chunk_files(
@@ -139,6 +148,8 @@ def crawl_pages_to_chunk_files(
     limit: int = PAGE_LIMIT,
     size: int = CHUNK_SIZE,
     zone: str = LOCAL_ZONE,
+    formats: tuple[str, ...] = ("csv", "json"),
+    bom: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Write the chunk files and return ``(ads written, chunks written)``.
 
@@ -146,6 +157,6 @@ def crawl_pages_to_chunk_files(
     row per written ad with its chunk, row in chunk, ids and ISO time.
     """
     ads = chunked_ads(pages, now_ms, total, limit, size, zone)
-    written = write_chunk_files(ads, out_root)
+    written = write_chunk_files(ads, out_root, formats, bom)
     written.write.format("noop").mode("overwrite").save()
     return ads.select("crawl_id", "chunk", "chunk_row", "ad_id", "list_id", "timestamp_iso"), written

@@ -55,3 +55,21 @@ def test_number_valued_text_keeps_its_literal_in_csv():
     ok, records = _parse_one(csv_text.encode("utf-8"))
     cells = dict(zip(records[0], records[1]))
     assert cells == {"ad_id": "1.50", "list_id": "7", "subject": "x", "max_salary": "2.0"}
+
+
+def test_csv_only_without_bom(spark, scratch_dir):
+    import os
+
+    from jobpulse.plans.collect import crawl_pages_to_chunk_files
+
+    # Made-up landed page with two ads.
+    body = '{"ads": [{"ad_id": 1, "subject": "a"}, {"ad_id": 2, "subject": "b, c"}]}'
+    pages = spark.createDataFrame([("crawl-x", 1, None, 200, body)],
+                                  "crawl_id string, page int, fetched_at timestamp, status int, body string")
+    _, written = crawl_pages_to_chunk_files(pages, scratch_dir, 0, formats=("csv",), bom=False)
+    row = written.collect()[0]
+    assert row.json_path is None and row.ads == 2
+    folder = os.path.join(scratch_dir, "crawl-x")
+    assert os.listdir(folder) == ["jobs_001.csv"]
+    text = open(os.path.join(folder, "jobs_001.csv"), encoding="utf-8").read()
+    assert text.startswith("ad_id,subject,timestamp_iso\n1,a,") and '"b, c"' in text
