@@ -54,6 +54,7 @@ def _now_ms(text: str | None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The argument parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="jobpulse")
     sub = parser.add_subparsers(dest="command", required=True)
 
@@ -99,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None, spark: SparkSession | None = None) -> None:
+    """Run one sub-command; ``spark`` defaults to the active or a new session."""
     args = build_parser().parse_args(argv)
     if args.command == "report" and (args.list or not args.job):
         for name in sorted(report_jobs()):
