@@ -73,3 +73,18 @@ def test_csv_only_without_bom(spark, scratch_dir):
     assert os.listdir(folder) == ["jobs_001.csv"]
     text = open(os.path.join(folder, "jobs_001.csv"), encoding="utf-8").read()
     assert text.startswith("ad_id,subject,timestamp_iso\n1,a,") and '"b, c"' in text
+
+
+def test_reader_dialect_cases():
+    # Made-up file: BOM, CRLF line ends, a quoted newline, doubled quotes, outer spaces, a short last row.
+    text = '﻿ad_id,subject,region\r\n1," Tuyển ""gấp""\r\nca đêm ",13000\r\n2,,\r\n3'
+    ok, records = _parse_one(text.encode("utf-8"))
+    assert ok
+    assert records == [
+        ["ad_id", "subject", "region"],
+        ["1", ' Tuyển "gấp"\r\nca đêm ', "13000"],
+        ["2", "", ""],
+        ["3"],
+    ]
+    assert _parse_one(b"") == (False, [])
+    assert _parse_one("﻿ad_id,subject\n".encode("utf-8")) == (True, [["ad_id", "subject"]])
