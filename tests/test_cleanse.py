@@ -203,3 +203,15 @@ def test_counters_by_a_given_time_column(spark):
         F.unix_seconds("window_start").alias("s"), "processed_records"
     )
     assert sorted(tuple(r) for r in rows.collect()) == [(0, 2), (5, 1)]
+
+
+def test_missing_tokens_match_exactly(spark):
+    from jobpulse.functions.text import MISSING_TOKENS, decimal_text_to_double, normalize_missing_text
+
+    cells = list(MISSING_TOKENS) + [" NA", "Na", "nul", "0", "thỏa thuận", None]
+    df = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = [r[0] for r in df.select(normalize_missing_text(F.col("c"))).collect()]
+    assert got == [None] * len(MISSING_TOKENS) + [" NA", "Na", "nul", "0", "thỏa thuận", None]
+    nums = spark.createDataFrame([("-5",), ("5000000",), ("5000000.0",), ("5e6",), (" 5",), ("thỏa thuận",)], "c string")
+    assert [r[0] for r in nums.select(decimal_text_to_double(F.col("c"))).collect()] == [
+        -5.0, 5000000.0, 5000000.0, None, None, None]
