@@ -73,3 +73,13 @@ def test_company_and_listing_reports_under_skew(spark):
     got_rep = {r.list_id: (r.rows, r.identical_extra, r.ad_ids, r.first_ts, r.last_ts)
                for r in reports.repeated_publication_report(df).collect()}
     assert got_rep == want_rep
+
+
+def test_week_without_postings_gives_no_previous_count(spark):
+    # Made-up rows in the weeks of 2024-01-01 and 2024-01-15 (the week between is empty).
+    week1, week3 = 1704067200000, 1705276800000
+    rows = [(f"{i}", "1", "s", None, "13000", "c", "Entry", 0.0, 0.0, 0.0, ts)
+            for i, ts in enumerate([week1, week1 + 1000, week3])]
+    df = spark.createDataFrame(rows, SERVING_DDL)
+    got = {str(r.week_start): (r.postings, r.prev_postings, r.change) for r in reports.weekly_trend_by_region(df).collect()}
+    assert got == {"2024-01-01": (2, None, None), "2024-01-15": (1, None, None)}
