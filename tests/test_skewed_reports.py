@@ -83,3 +83,14 @@ def test_week_without_postings_gives_no_previous_count(spark):
     df = spark.createDataFrame(rows, SERVING_DDL)
     got = {str(r.week_start): (r.postings, r.prev_postings, r.change) for r in reports.weekly_trend_by_region(df).collect()}
     assert got == {"2024-01-01": (2, None, None), "2024-01-15": (1, None, None)}
+
+
+def test_salary_checks_on_made_up_bounds(spark):
+    # Made-up bounds: inverted with a zero upper bound is not "inverted"; off-grid and extreme values.
+    bounds = [(5e6, 0.0), (9e6, 8e6), (-1e6, 2e6), (3e8, 4e8), (1500.5, 2000.0)]
+    rows = [(f"{i}", "1", "s", None, "r", "c", "Entry", lo, hi, (lo + hi) / 2, 0) for i, (lo, hi) in enumerate(bounds)]
+    df = spark.createDataFrame(rows, SERVING_DDL)
+    got = {r.anomaly: r.postings for r in reports.salary_anomaly_report(df).collect()}
+    assert got == {"inverted": 1, "negative": 1, "extreme": 1, "off_grid": 1}
+    share = reports.missing_salary_share(df.where("min_salary = 5e6")).first()
+    assert (share.postings, share.no_salary, share.one_bound, share.avg_with_salary) == (1, 0, 1, None)
