@@ -94,3 +94,12 @@ def test_salary_checks_on_made_up_bounds(spark):
     assert got == {"inverted": 1, "negative": 1, "extreme": 1, "off_grid": 1}
     share = reports.missing_salary_share(df.where("min_salary = 5e6")).first()
     assert (share.postings, share.no_salary, share.one_bound, share.avg_with_salary) == (1, 0, 1, None)
+
+
+def test_rank_ties_share_and_skip(spark):
+    # Made-up categories: two tie at the top, the third ranks 3.
+    rows = [(f"{i}", "1", "s", None, "r", cat, "Entry", 0.0, 0.0, avg, 0)
+            for i, (cat, avg) in enumerate([("a", 10.0), ("b", 10.0), ("c", 5.0), ("a", 10.0)])]
+    df = spark.createDataFrame(rows, SERVING_DDL)
+    got = {r.category: (r.postings, r.rank) for r in reports.category_salary_ranking(df).collect()}
+    assert got == {"a": (2, 1), "b": (1, 1), "c": (1, 3)}
