@@ -103,3 +103,14 @@ def test_rank_ties_share_and_skip(spark):
     df = spark.createDataFrame(rows, SERVING_DDL)
     got = {r.category: (r.postings, r.rank) for r in reports.category_salary_ranking(df).collect()}
     assert got == {"a": (2, 1), "b": (1, 1), "c": (1, 3)}
+
+
+def test_tier_shares_and_negative_bands(spark):
+    # Made-up rows: an unknown tier text counts in postings only; a negative average falls in a negative band.
+    rows = [(f"{i}", "1", "s", None, "r", "c", tier, 0.0, 0.0, avg, 0)
+            for i, (tier, avg) in enumerate([("Entry", -1.0), ("Senior", 30e6), ("Other", 0.0), ("Entry", 4999999.0)])]
+    df = spark.createDataFrame(rows, SERVING_DDL)
+    mix = reports.tier_mix_by_category(df).first()
+    assert (mix.postings, mix.entry_share, mix.mid_share, mix.senior_share) == (4, 0.5, 0.0, 0.25)
+    bands = {(r.salary_tier, r.band_start): r.postings for r in reports.salary_band_histogram(df).collect()}
+    assert bands == {("Entry", -5000000): 1, ("Senior", 30000000): 1, ("Other", 0): 1, ("Entry", 0): 1}
