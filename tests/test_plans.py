@@ -58,3 +58,11 @@ def test_retention_prunes_serving_partitions(spark, scratch_dir):
     flat = apply_retention(rows, as_of)
     assert kept.select(*SERVING_COLUMNS).exceptAll(flat.select(*SERVING_COLUMNS)).count() == 0
     assert kept.count() == flat.count()
+
+
+def test_messages_are_parsed_once(spark, sf001):
+    from jobpulse.plans import topic_jobs
+
+    df = topic_jobs.parse_postings(spark, sf001)
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json(") == 1
