@@ -66,3 +66,8 @@ def test_messages_are_parsed_once(spark, sf001):
     df = topic_jobs.parse_postings(spark, sf001)
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json(") == 1
+
+
+def test_top_companies_limit_groups_before_the_shuffle(spark, sf001):
+    plan = plan_text(serving_reports.top_companies_by_region(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
