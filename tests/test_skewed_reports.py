@@ -114,3 +114,14 @@ def test_tier_shares_and_negative_bands(spark):
     assert (mix.postings, mix.entry_share, mix.mid_share, mix.senior_share) == (4, 0.5, 0.0, 0.25)
     bands = {(r.salary_tier, r.band_start): r.postings for r in reports.salary_band_histogram(df).collect()}
     assert bands == {("Entry", -5000000): 1, ("Senior", 30000000): 1, ("Other", 0): 1, ("Entry", 0): 1}
+
+
+def test_retention_boundaries(spark):
+    from jobpulse.operators.serving import apply_retention
+
+    as_of = 1798761600000
+    times = [1798156800000, 1798156799999, None, as_of + 1]
+    rows = [(f"{i}", "1", "s", None, "r", "c", "Entry", 0.0, 0.0, 0.0, ts) for i, ts in enumerate(times)]
+    df = spark.createDataFrame(rows + rows[:1], SERVING_DDL)
+    kept = sorted(r.timestamp_iso for r in apply_retention(df, as_of).collect())
+    assert kept == [1798156800000, 1798156800000, as_of + 1]
