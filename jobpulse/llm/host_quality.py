@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from jobpulse.llm.beta_prior import lower_bound, prior_weight, shrunk
 from jobpulse.llm.storage import store
 
-_SPACE = r"[ \t-\r]+"
-
 #: Rules that a document fails by itself.
 DOCUMENT_RULES = {"few_words": "n_words < 50", "repetitive": "100 * n_repeat_words > 50 * n_words"}
 
@@ -36,35 +34,37 @@ def text_facts(docs: DataFrame, text: str = "text") -> DataFrame:
     words in runs of three words that the text holds twice or more.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(value, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    docs = docs.drop(*FACTS)
-    split = docs.withColumn("_words", F.filter(F.split(value, _SPACE), lambda w: w != "")).withColumn("_lines", lines)
-    runs = F.transform(
-        F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i")),
+    trimmed = F.btrim(value, F.lit(" \t\n\x0b\f\r"))
+    split = docs.drop(*FACTS).select(
+        "*",
+        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+")).alias("_words"),
+        F.filter(F.split(value, "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("_lines"),
+        (F.length(value) - F.length(F.regexp_replace(value, r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
     )
+    # A run's hash and place share one number, so that sorting brings equal runs
+    # together.  Short texts leave more bits to the hash.
     counted = split.select(
         "*",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        (F.length(value) - F.length(F.translate(value, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.sort_array(runs).alias("_runs"),
+        F.expr("shiftleft(1L, length(bin(size(_words))))").alias("_places"),
     )
-    repeated = F.sort_array(F.transform(F.filter("_runs", lambda r, i: _stands(r, i - 1) | _stands(r, i + 1)), lambda r: r["i"]))
+    run = lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2))
+    packed = F.transform("_words", lambda word, i: run(word, i).bitwiseAND(-F.col("_places")).bitwiseOR(i.cast("long")))
+    sorted_runs = counted.withColumn("_runs", F.sort_array(packed))
+    same = lambda one, other: one.bitwiseXOR(other).bitwiseAND(-F.col("_places")) == 0
+    repeated = F.filter("_runs", lambda r, i: same(r, F.get("_runs", i + 1)) | same(r, F.get("_runs", i - 1)))
+    places = F.sort_array(F.transform(repeated, lambda r: r.bitwiseAND(F.col("_places") - 1)))
     # Each repeated run adds its words up to the next one's first.
     covered = F.aggregate(
-        "_repeated",
-        F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
+        places,
+        F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last")),
         lambda s, i: F.struct((s["n"] + F.least(i - s["last"], F.lit(3))).alias("n"), i.alias("last")),
-        lambda s: s["n"].cast("long"),
+        lambda s: s["n"],
     )
-    return counted.withColumn("_repeated", repeated).withColumn("n_repeat_words", covered).drop("_words", "_lines", "_runs", "_repeated")
-
-
-def _stands(run: Column, at: Column) -> Column:
-    return F.coalesce(F.get("_runs", at)["h"] == run["h"], F.lit(False))
+    return sorted_runs.withColumn("n_repeat_words", covered).drop("_words", "_lines", "_runs", "_places")
 
 
 def _any(rules: dict[str, str]) -> Column:
