@@ -36,6 +36,26 @@ def _exact_text(raw: Column, parsed: Column, key: str) -> Column:
     return F.when(reprinted & (literal != ""), literal).otherwise(parsed)
 
 
+def parse_strictly(raw: Column, ddl: str) -> Column:
+    """The JSON text within an array, as an array of structs.
+
+    ``from_json`` gives a struct for text that is cut off or goes on behind the
+    object.  Within an array, both make the whole array invalid.
+    """
+    return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<struct<{ddl}>>", {"allowSingleQuotes": "false"})
+
+
+def is_one_object(raw: Column, parsed: Column) -> Column:
+    """Whether the text is one valid JSON object and nothing else, given what ``parse_strictly`` made of it."""
+    return F.coalesce(raw.rlike(r"^\s*\{") & (F.size(parsed) == 1), F.lit(False))
+
+
+def _is_text_or_number(raw: Column, parsed: Column, key: str) -> Column:
+    """False where the value is a boolean, an array or an object, which are parsed to their JSON text."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$.{key}", "variant"))
+    return F.when(parsed.rlike(r"^(true\z|false\z|\[|\{)"), kind == "STRING").otherwise(True)
+
+
 def with_json_fields(
     df: DataFrame,
     raw: Column,
@@ -55,22 +75,24 @@ def with_json_fields(
     so every field reads that one parsed struct instead of parsing again inside
     each conditional branch.
     """
-    ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in fields)
+    ddl = ", ".join(f"`{name}`: {dtype}" for name, dtype in fields)
     staged = df.withColumns(
         {
             "_json_raw": raw,
-            "_json_parsed": F.from_json(raw, ddl),
+            "_json_parsed": parse_strictly(raw, ddl),
             "_json_ok": valid if valid is not None else F.lit(True),
         }
     )
-    text, parsed, ok = F.col("_json_raw"), F.col("_json_parsed"), F.col("_json_ok")
+    text, parsed = F.col("_json_raw"), F.get("_json_parsed", F.lit(0))
+    ok = F.col("_json_ok") & is_one_object(text, F.col("_json_parsed"))
     columns = {}
     for name, dtype in fields:
         value = parsed.getField(name)
         if dtype == "string":
-            value = _exact_text(text, value, name)
+            value = F.when(_is_text_or_number(text, value, name), _exact_text(text, value, name))
         elif dtype in ("float", "double"):
             quoted = text.rlike('"' + name + r'"\s*:\s*"')
-            value = F.when(F.isnan(value) & quoted, F.lit(None).cast(dtype)).otherwise(value)
+            special = F.isnan(value) | (F.abs(value) == float("inf"))
+            value = F.when(special & quoted, F.lit(None).cast(dtype)).otherwise(value)
         columns[name] = F.when(ok, value)
     return staged.withColumns(columns).drop("_json_raw", "_json_parsed", "_json_ok")

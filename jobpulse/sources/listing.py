@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpulse.functions.json_fields import with_json_fields
+from jobpulse.functions.json_fields import is_one_object, parse_strictly, with_json_fields
 from jobpulse.functions.time import epoch_ms_to_iso
 from jobpulse.schemas import AD_FIELDS
 from jobpulse.settings import CHUNK_SIZE, CRAWL_TOTAL, LOCAL_ZONE, PAGE_LIMIT
@@ -24,31 +24,31 @@ def page_cap(total: int = CRAWL_TOTAL, limit: int = PAGE_LIMIT) -> int:
     return total // limit + 1
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct landed page with ``failed``, ``n_ads`` and the body.
+def classify_pages(pages: DataFrame, with_body: bool = False) -> DataFrame:
+    """One row per distinct landed page with ``failed`` and ``n_ads``, and its body if asked for.
 
     A page failed when its status is missing or not 2xx, or its body is not a
     JSON object.  ``n_ads`` is the size of its ``ads`` array; null when the key
-    is missing or not an array.  Landed copies of a page count once.
+    is missing or not an array.  Landed copies of a page count once.  Pages are
+    judged where they are read, so bodies are shuffled only if asked for.
     """
-    parsed = F.from_json(F.col("body"), "ads array<string>")
+    parsed = parse_strictly(F.col("body"), "ads: array<string>")
     ok_status = F.col("status").between(200, 299)
-    # from_json reads a top-level array as a struct of nulls, so test the shape too.
-    is_object = F.col("body").rlike(r"^\s*\{") & parsed.isNotNull()
     w_copy = Window.partitionBy("crawl_id", "page").orderBy(F.col("fetched_at"))
+    judged = pages.withColumn("_parsed", parsed).select(
+        "crawl_id",
+        "page",
+        "fetched_at",
+        *(["body"] if with_body else []),
+        (~F.coalesce(ok_status & is_one_object(F.col("body"), F.col("_parsed")), F.lit(False))).alias("failed"),
+        F.size(F.get("_parsed", F.lit(0))["ads"]).alias("_size"),
+    )
     return (
-        pages.repartition("crawl_id")
+        judged.repartition("crawl_id")
         .withColumn("_copy", F.row_number().over(w_copy))
         .where(F.col("_copy") == 1)
-        .select(
-            "crawl_id",
-            "page",
-            "body",
-            (~F.coalesce(ok_status & is_object, F.lit(False))).alias("failed"),
-            F.size(parsed.getField("ads")).alias("_size"),
-        )
         .withColumn("n_ads", F.when(F.col("_size") >= 0, F.col("_size")))
-        .drop("_size")
+        .drop("_size", "_copy", "fetched_at")
     )
 
 
@@ -79,7 +79,7 @@ def select_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
 
 def selected_pages_with_body(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int = PAGE_LIMIT) -> DataFrame:
     """``select_listing_pages`` plus each page's body."""
-    chosen = _selection(classify_pages(pages), total, limit)
+    chosen = _selection(classify_pages(pages, with_body=True), total, limit)
     return chosen.select("crawl_id", "page", F.col("n_ads").cast("int"), "ads_before", "body")
 
 
@@ -210,7 +210,7 @@ def crawl_report(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int = PAGE_L
     was reached, else ``exhausted``.
     """
     cap = page_cap(total, limit)
-    classified = classify_pages(pages).drop("body")
+    classified = classify_pages(pages)
     landed = classified.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("pages_landed"),
         F.count(F.when(F.col("failed"), 1)).alias("pages_failed"),

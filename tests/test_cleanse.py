@@ -49,8 +49,6 @@ def plain_parse(value: bytes | None) -> dict:
                 out[name] = v
             elif isinstance(v, tuple):
                 out[name] = v[1]
-            else:
-                out[name] = "skip"
         elif dtype == "float":
             if isinstance(v, tuple):
                 out[name] = _f32(float(v[1]))
@@ -61,8 +59,6 @@ def plain_parse(value: bytes | None) -> dict:
 
 
 def _same(a, b) -> bool:
-    if a == "skip":
-        return True
     if isinstance(a, float) and isinstance(b, float):
         return (math.isnan(a) and math.isnan(b)) or a == b
     return a == b
@@ -92,6 +88,13 @@ ODD_MESSAGES = [
     (b'{"ad_id": "a", "min_salary": "5"}', {"ad_id": "a", "min_salary": None}),
     (b'{"ad_id": "a", "min_salary": "NaN"}', {"ad_id": "a", "min_salary": None}),
     (b'{"ad_id": "a", "timestamp_iso": 7.0}', {"ad_id": "a", "timestamp_iso": None}),
+    (b'{"ad_id": true, "list_id": [1], "region": {"a": 1}, "subject": "true", "category": "[1]"}', {"subject": "true", "category": "[1]"}),
+    (b'{"ad_id": "a", "min_salary": "Infinity"}', {"ad_id": "a", "min_salary": None}),
+    (b'{"ad_id": "1"} trailing', {}),
+    (b'{"ad_id": "1"}}', {}),
+    (b'{"ad_id": "1"},{"ad_id": "2"}', {}),
+    (b"{'ad_id': 'single'}", {}),
+    (b'{"ad_id": "1", "subj', {}),
     (b'{"AD_ID": "a"}', {}),
     (b"{bad", {}),
     (b"{}", {}),

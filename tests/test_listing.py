@@ -57,6 +57,9 @@ def synthetic_pages():
     rows += _page("c1", 1, 200, _ads(50)) + _page("c1", 2, 500, body="<html>502</html>")
     rows += _page("c1", 3, 200, _ads(50, 50), copies=2) + _page("c1", 4, 200, [])
     rows += _page("c1", 5, 200, _ads(50, 100))
+    # A cut-off page and one with trailing text between good ones are skipped.
+    rows += _page("cut", 1, 200, _ads(50)) + _page("cut", 2, 200, body=json.dumps({"ads": _ads(50, 50)})[:-20])
+    rows += _page("cut", 3, 200, body='{"ads": [{"ad_id": 1}]} more') + _page("cut", 4, 200, _ads(50, 100))
     # 103 full pages: the budget of 5000 ends the crawl after page 100.
     for p in range(1, 104):
         rows += _page("c2", p, 200, _ads(50, p * 100))
