@@ -34,7 +34,7 @@ MISSING_TOKENS = (
 )
 
 # A plain decimal number as salary text: optional minus, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def normalize_missing_text(col: Column) -> Column:

@@ -20,6 +20,10 @@ MIN_MS = -62_135_596_800_000
 MAX_MS = 253_402_300_799_999
 
 
+# The last whole day, in milliseconds and either way from 1970, that a timestamp can hold.
+MAX_TIMESTAMP_MS = 9_223_372_000_000_000
+
+
 def ms_in_range(ms: Column) -> Column:
     """``ms`` when it has a four-digit calendar year, else null."""
     return F.when(ms.between(MIN_MS, MAX_MS), ms)
@@ -44,9 +48,9 @@ def epoch_ms_to_iso(ms: Column, now_ms: int, zone: str = LOCAL_ZONE) -> Column:
 _EXTENDED = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?:T([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})()(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2})()(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def iso_to_epoch_ms(text: Column, now_ms: int, zone: str = LOCAL_ZONE) -> Column:
@@ -103,7 +107,7 @@ def ms_utc_date(ms: Column) -> Column:
 
 def ms_hour_start(ms: Column) -> Column:
     """Start of the UTC hour holding ``ms``, in epoch milliseconds."""
-    return (F.floor(ms / MS_PER_HOUR) * MS_PER_HOUR).cast("bigint")
+    return F.try_multiply(F.floor(ms / MS_PER_HOUR), F.lit(MS_PER_HOUR)).cast("bigint")
 
 
 def ms_utc_hour(ms: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.time import ms_hour_start, ms_in_range
+from jobpulse.functions.time import ms_hour_start, MAX_TIMESTAMP_MS
 from jobpulse.settings import COUNTER_WINDOW
 
 
@@ -60,12 +60,12 @@ def posting_time_window_counters(
     duration: str = COUNTER_WINDOW,
     watermark: str | None = None,
 ) -> DataFrame:
-    """The same counters keyed by posting time; rows without a usable time are not counted.
+    """The same counters keyed by posting time; rows without a time, or with one that no timestamp can hold, are not counted.
 
     With a ``watermark`` the state of windows older than the watermark is dropped
     and later rows for them are ignored.
     """
-    timed = cleansed.where(ms_in_range(F.col("timestamp_iso")).isNotNull()).withColumn(
+    timed = cleansed.where(F.col("timestamp_iso").between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS)).withColumn(
         "posted_at", F.timestamp_millis(F.col("timestamp_iso"))
     )
     if watermark:
