@@ -153,10 +153,17 @@ def _next_write_number(spark: SparkSession, path: str) -> int:
     return max(numbers) + 1 if numbers else 0
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _folder_batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch rewrites its own folder, so it adds nothing twice.
-        with_log_columns(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+        # A finished micro-batch is left alone when it is replayed: new file names
+        # would be new messages to streams that have read the old ones.
+        if not _exists(batch.sparkSession, f"{path}/batch={batch_id:012d}/_SUCCESS"):
+            with_log_columns(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
     return write
 
@@ -164,8 +171,8 @@ def _folder_batch_writer(path: str):
 def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
     """A stream writer appending ``(msg_key, msg_value)`` rows to the topic.
 
-    The folder sink is exactly-once (each micro-batch owns one sub-folder that a
-    replay rewrites); the Kafka sink is at-least-once.  Both resume from
+    The folder sink is exactly-once (each micro-batch owns one sub-folder, which a
+    replay completes or leaves alone); the Kafka sink is at-least-once.  Both resume from
     ``checkpoint``.
     """
     if topic.is_kafka:
