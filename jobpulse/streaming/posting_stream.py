@@ -145,12 +145,13 @@ def await_posting_stream(stream: PostingStream, timeout_s: float | None = None)
 
 def run_until_drained(stream: PostingStream) -> None:
     """Wait for both queries of an ``available_now`` run to finish, failing fast."""
-    for query in stream.queries:
-        query.awaitTermination()
-        if query.exception() is not None:
-            for other in stream.queries:
-                other.stop()
-            raise query.exception()
+    while any(q.isActive for q in stream.queries) and not any(q.exception() for q in stream.queries):
+        time.sleep(0.2)
+    error = next((q.exception() for q in stream.queries if q.exception() is not None), None)
+    if error is not None:
+        for query in stream.queries:
+            query.stop()
+        raise error
 
 
 def final_counters(spark: SparkSession, counters_path: str) -> DataFrame:
