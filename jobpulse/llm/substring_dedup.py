@@ -24,10 +24,14 @@ from jobpulse.llm.storage import store
 from jobpulse.llm.words import blocks, covered, phrase_hashes, phrase_starts, split_words, text_bytes
 
 #: Bytes of text whose phrases one index shard holds.
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 12_000_000
 
-_ENTRIES = "shard int, ids binary, counts binary, starts binary, hashes binary, known array<struct<id:long, found:array<struct<start:int, source_id:long, source_start:int>>>>"
-_SOURCES = "doc_id long, found array<struct<start:int, source_id:long, source_start:int>>"
+_ENTRIES = "shard int, ids binary, counts binary, starts binary, hashes binary, known binary"
+_REPEATS = "part int, repeats binary"
+_SOURCES = "_id long, _found array<struct<start:int, source_id:long, source_start:int>>"
+
+#: A phrase that occurred before: its document and first word, and those of the earlier one.
+_REPEAT = np.dtype([("id", "<i8"), ("start", "<i4"), ("source_id", "<i8"), ("source_start", "<i4")])
 _FOUND = pa.list_(pa.struct([("start", pa.int32()), ("source_id", pa.int64()), ("source_start", pa.int32())]))
 FACTORS = "array<struct<start:int, length:int, source_id:long, source_start:int>>"
 
@@ -48,9 +52,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    index = known.mapInArrow(_index_blocks(length, 1 + size // SHARD_BYTES), _ENTRIES)
-    sources = store(index.groupBy("shard").applyInArrow(_first_occurrences, _SOURCES), "sources")
-    by_doc = sources.groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_list("found")).alias("_found"))
+    shards = 1 + size // SHARD_BYTES
+    index = known.mapInArrow(_index_blocks(length, shards), _ENTRIES)
+    repeats = store(index.groupBy("shard").applyInArrow(_first_occurrences(shards), _REPEATS), "repeats")
+    by_doc = repeats.groupBy("part").applyInArrow(_by_document, _SOURCES)
     rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", "factors")]
     joined = docs.select(*rest, "text").join(by_doc, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     schema = joined.drop("_found").schema.add("n_words", "long").add("n_removed", "long")
@@ -67,14 +72,17 @@ def _planes(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
 
-def _values(planes: bytes, kind: type) -> np.ndarray:
+def _values(planes: bytes, kind: np.dtype | type) -> np.ndarray:
     size = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _found_lists(starts: np.ndarray, ids: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    values = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(ids, pa.int64()), pa.array(places, pa.int32())], fields=list(_FOUND.value_type))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values).cast(_FOUND)
+def _repeats(later: np.ndarray, source: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Entries for phrases ``later``, given each phrase's first occurrence, document and first word."""
+    out = np.empty(len(later), _REPEAT)
+    out["id"], out["start"] = ids[later], starts[later]
+    out["source_id"], out["source_start"] = ids[source[later]], starts[source[later]]
+    return out
 
 
 def _index_blocks(length: int, shards: int):
@@ -104,54 +112,58 @@ def _index_blocks(length: int, shards: int):
                 own = new[order[bounds[k] : bounds[k + 1]]]
                 if len(own):
                     texts, counts = np.unique(text[own], return_counts=True)
-                    rows.append({"shard": k, "ids": ids[texts].tobytes(), "counts": counts.astype(np.uint32).tobytes(), "starts": _planes(start[own]), "hashes": hashes[own].tobytes(), "known": None})
-            out = pa.Table.from_pylist(rows, _entry_schema())
+                    rows.append({"shard": k, "ids": ids[texts].tobytes(), "counts": counts.astype(np.uint32).tobytes(), "starts": _planes(start[own]), "hashes": hashes[own].tobytes()})
             if len(later):
-                texts, offsets = np.unique(text[later], return_index=True)
-                found = _found_lists(start[later], ids[text[source[later]]], start[source[later]], np.append(offsets, len(later)))
-                known = pa.StructArray.from_arrays([pa.array(ids[texts]), found], fields=list(_entry_schema().field("known").type.value_type))
-                lists = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), known).cast(_entry_schema().field("known").type)
-                spread = pa.array([int(ids[0] + n_block) % shards], pa.int32())
-                none = pa.nulls(1, pa.binary())
-                out = pa.concat_tables([out, pa.Table.from_arrays([spread, none, none, none, none, lists], schema=_entry_schema())])
-            yield from out.to_batches(max_chunksize=64)
+                known = _planes(_repeats(later, source, ids[text], start))
+                rows.append({"shard": int(ids[0] + n_block) % shards, "known": known})
+            yield from pa.Table.from_pylist(rows, _entry_schema()).to_batches(max_chunksize=64)
+        pa.default_memory_pool().release_unused()
 
     return index
 
 
 def _entry_schema() -> pa.Schema:
-    known = pa.list_(pa.struct([("id", pa.int64()), ("found", _FOUND)]))
-    return pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("ids", "counts", "starts", "hashes")), ("known", known)])
-
-
-def _first_occurrences(shard: pa.Table) -> pa.Table:
-    """For each phrase of a shard that occurs again, where it first stood."""
-    out = []
-    ids, starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint32)], [np.empty(0, np.uint64)]
-    for row in range(shard.num_rows):
-        known = shard["known"][row].values
-        if known is not None:
-            out.append(pa.table([known.field(0), known.field(1)], names=["doc_id", "found"]))
-        else:
-            ids.append(np.repeat(np.frombuffer(shard["ids"][row].as_py(), np.int64), np.frombuffer(shard["counts"][row].as_py(), np.uint32)))
-            starts.append(_values(shard["starts"][row].as_py(), np.uint32))
-            hashes.append(np.frombuffer(shard["hashes"][row].as_py(), np.uint64))
-    id_, start, hash_ = np.concatenate(ids), np.concatenate(starts), np.concatenate(hashes)
-    order = np.argsort(hash_)
-    same = hash_[order][1:] == hash_[order][:-1]
-    order = order[np.append(same, False) | np.append(False, same)]
-    order = order[np.lexsort((start[order], id_[order], hash_[order]))]
-    id_, start, hash_ = id_[order], start[order], hash_[order]
-    first = np.append(True, hash_[1:] != hash_[:-1]) if len(hash_) else np.empty(0, bool)
-    source = np.flatnonzero(first)[np.cumsum(first) - 1] if len(hash_) else np.empty(0, np.int64)
-    later = np.flatnonzero((id_ != id_[source]) | (start != start[source]))
-    later = later[np.argsort(id_[later], kind="stable")]
-    if len(later):
-        texts, offsets = np.unique(id_[later], return_index=True)
-        found = _found_lists(start[later], id_[source[later]], start[source[later]], np.append(offsets, len(later)))
-        out.append(pa.table([pa.array(texts), found], names=["doc_id", "found"]))
-    schema = pa.schema([("doc_id", pa.int64()), ("found", _FOUND)])
-    return pa.concat_tables([t.cast(schema) for t in out]) if out else schema.empty_table()
+    return pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("ids", "counts", "starts", "hashes", "known"))])
+
+
+def _first_occurrences(parts: int):
+    """For each phrase of a shard that occurs again, where it first stood; dealt into parts by document."""
+
+    def find(shard: pa.Table) -> pa.Table:
+        columns = {c: [x for x in shard[c].to_pylist() if x is not None] for c in ("ids", "counts", "starts", "hashes", "known")}
+        known = [_values(x, _REPEAT) for x in columns["known"]]
+        ids = [np.repeat(np.frombuffer(i, np.int64), np.frombuffer(n, np.uint32)) for i, n in zip(columns["ids"], columns["counts"], strict=True)]
+        id_ = np.concatenate([np.empty(0, np.int64), *ids])
+        start = np.concatenate([np.empty(0, np.uint32), *(_values(x, np.uint32) for x in columns["starts"])])
+        hash_ = np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(x, np.uint64) for x in columns["hashes"])])
+        del columns, ids
+        order = np.argsort(hash_)
+        same = hash_[order][1:] == hash_[order][:-1]
+        order = order[(np.append(same, False) | np.append(False, same))[: len(order)]]
+        order = order[np.lexsort((start[order], id_[order], hash_[order]))]
+        id_, start, hash_ = id_[order], start[order], hash_[order]
+        first = np.ones(len(hash_), bool)
+        first[1:] = hash_[1:] != hash_[:-1]
+        source = np.flatnonzero(first)[np.cumsum(first) - 1]
+        later = np.flatnonzero((id_ != id_[source]) | (start != start[source]))
+        repeats = np.concatenate([_repeats(later, source, id_, start), *known])
+        part = repeats["id"] % parts
+        repeats = repeats[np.lexsort((repeats["id"], part))]
+        bounds = np.searchsorted(np.sort(part), np.arange(parts + 1))
+        full = np.flatnonzero(np.diff(bounds))
+        dealt = [_planes(repeats[bounds[k] : bounds[k + 1]]) for k in full]
+        return pa.table([pa.array(full, pa.int32()), pa.array(dealt, pa.binary())], names=["part", "repeats"])
+
+    return find
+
+
+def _by_document(part: pa.Table) -> pa.Table:
+    repeats = np.concatenate([_values(x, _REPEAT) for x in part["repeats"].to_pylist()])
+    repeats = repeats[np.argsort(repeats["id"], kind="stable")]
+    ids, offsets = np.unique(repeats["id"], return_index=True)
+    fields = [pa.array(np.ascontiguousarray(repeats[f.name]), f.type) for f in _FOUND.value_type]
+    found = pa.ListArray.from_arrays(pa.array(np.append(offsets, len(repeats)), pa.int32()), pa.StructArray.from_arrays(fields, fields=list(_FOUND.value_type)))
+    return pa.table([pa.array(ids), found.cast(_FOUND)], names=["_id", "_found"])
 
 
 def _remove(length: int):
