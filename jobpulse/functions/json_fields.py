@@ -24,16 +24,16 @@ def utf8_text(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def _number_literal(raw: Column, key: str) -> Column:
-    pattern = '"' + key + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]"
-    return F.regexp_extract(raw, pattern, 1)
-
-
 def _exact_text(raw: Column, parsed: Column, key: str) -> Column:
-    """Parsed string field, with a re-printed number replaced by its literal."""
-    literal = _number_literal(raw, key)
+    """Parsed string field, with a re-printed number replaced by its literal.
+
+    Nested objects may hold the key too; the literal is the one of equal value.
+    """
+    pattern = '"' + key + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]"
+    literals = F.regexp_extract_all(raw, F.lit(pattern), F.lit(1))
+    equal = F.filter(literals, lambda x: x.try_cast("double") == parsed.try_cast("double"))
     reprinted = parsed.rlike(r"^-?[0-9][0-9]*[.eE]")
-    return F.when(reprinted & (literal != ""), literal).otherwise(parsed)
+    return F.when(reprinted, F.coalesce(F.get(equal, F.lit(0)), parsed)).otherwise(parsed)
 
 
 def parse_strictly(raw: Column, ddl: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.text import company_key
 from jobpulse.functions.time import ms_utc_date, ms_utc_hour, ms_utc_weekday, ms_week_start
+from jobpulse.schemas import SERVING_COLUMNS
 
 
 
@@ -268,7 +269,7 @@ def salary_anomaly_report(table: DataFrame, extreme_above: float = 200_000_000.0
 
 def repeated_publication_report(table: DataFrame) -> DataFrame:
     """Listings stored more than once, with exact-copy and distinct-ad counts."""
-    cols = table.columns
+    cols = [c for c in table.columns if c in SERVING_COLUMNS]
     distinct_rows = table.where(F.col("list_id").isNotNull()).groupBy(*cols).agg(_rows().alias("copies"))
     per = distinct_rows.groupBy("list_id").agg(
         F.sum("copies").alias("rows"),
@@ -341,6 +342,26 @@ def company_postings_summary(table: DataFrame) -> DataFrame:
     )
 
 
+def reposted_jobs_report(table: DataFrame) -> DataFrame:
+    """Jobs advertised under several listings: same company, subject and region, compared loosely.
+
+    Rows are reduced to one per raw text and listing before names are compared.
+    Rows without company, subject or listing are left out.
+    """
+    known = table.where("company_name is not null and subject is not null and list_id is not null")
+    pre = known.groupBy("company_name", "subject", "region", "list_id").agg(
+        _rows().alias("n"), F.min("timestamp_iso").alias("first_ts"), F.max("timestamp_iso").alias("last_ts")
+    )
+    keys = {"company": company_key(F.col("company_name")), "job": company_key(F.col("subject"))}
+    jobs = pre.withColumns(keys).where("company is not null and job is not null").groupBy("company", "job", "region")
+    return jobs.agg(
+        F.count_distinct("list_id").alias("listings"),
+        F.sum("n").alias("postings"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    ).where("listings > 1")
+
+
 # Reference SQL (DuckDB dialect, over a view named ``served_postings``) that
 # states what each report returns; the test suite compares the reports with it.
 
@@ -458,3 +479,13 @@ SELECT {_COMPANY_KEY_SQL} AS company, count(*) AS postings, count(DISTINCT regio
        min(timestamp_iso) AS first_ts, max(timestamp_iso) AS last_ts
 FROM served_postings WHERE {_COMPANY_KEY_SQL} IS NOT NULL GROUP BY 1
 """
+
+_JOB_KEY_SQL = _COMPANY_KEY_SQL.replace("company_name", "subject")
+
+REPOSTED_JOBS_REPORT_SQL = f"""
+SELECT {_COMPANY_KEY_SQL} AS company, {_JOB_KEY_SQL} AS job, region, count(DISTINCT list_id) AS listings,
+       count(*) AS postings, min(timestamp_iso) AS first_ts, max(timestamp_iso) AS last_ts
+FROM served_postings
+WHERE {_COMPANY_KEY_SQL} IS NOT NULL AND {_JOB_KEY_SQL} IS NOT NULL AND list_id IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT list_id) > 1
+"""

@@ -101,7 +101,7 @@ def _chunk_writer(out_root: str, formats: tuple[str, ...], bom: bool):
         for record in group.to_dict("records"):
             ad = json.loads(record["ad_json"])
             if not isinstance(ad, dict):
-                ad = {"value": ad}
+                ad = {}
             ad["timestamp_iso"] = record["timestamp_iso"]
             ads.append(ad)
             exact.append({k: record[k] for k in listing.TEXT_KEYS if isinstance(record[k], str)})

@@ -56,3 +56,8 @@ def assign_chunks(spark: SparkSession, tables_dir: str, size: int = CHUNK_SIZE)
 def crawl_report(spark: SparkSession, tables_dir: str, total: int = CRAWL_TOTAL, limit: int = PAGE_LIMIT) -> DataFrame:
     """Per crawl: pages landed, failed and kept, ads kept, last page and why it stopped."""
     return listing.crawl_report(_pages(spark, tables_dir), total, limit)
+
+
+def benefits_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What employers offer: per job category, the share of ads that name each benefit."""
+    return listing.benefits_by_category(listing.explode_listing_pages(_pages(spark, tables_dir)))

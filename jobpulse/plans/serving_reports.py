@@ -147,3 +147,8 @@ def latest_posting_per_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def company_postings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per company: postings, regions, listings, mean salary and first and last posting time."""
     return reports.company_postings_summary(_serving(spark, tables_dir))
+
+
+def reposted_jobs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs advertised under several listings at once, which inflate demand figures."""
+    return reports.reposted_jobs_report(_serving(spark, tables_dir))

@@ -10,7 +10,11 @@ copy removal and the running ad count reuse that partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.json_fields import is_one_object, parse_strictly, with_json_fields
@@ -85,27 +89,30 @@ def selected_pages_with_body(pages: DataFrame, total: int = CRAWL_TOTAL, limit:
 
 # Text fields of an ad whose JSON number literals must be kept as written.
 TEXT_KEYS = ("ad_id", "list_id", "subject", "company_name", "region", "category")
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
-def _page_literals(body: F.Column, ads: F.Column) -> F.Column:
-    """Per text key: the page's number literals in document order, and per ad the
-    count of its numeric values for the key and the count on earlier ads.
+class _Decimal(str):
+    """A decimal number as written."""
+
+
+def _decimals(body: str | None) -> list[dict[str, str]] | None:
+    if body is None:
+        return None
+    ads = json.loads(body, parse_float=_Decimal, parse_int=len)["ads"]
+    return [{k: str(v) for k, v in ad.items() if isinstance(v, _Decimal)} if isinstance(ad, dict) else {} for ad in ads]
+
+
+def _decimals_of_pages(bodies: pd.Series) -> pd.Series:
+    return bodies.map(_decimals)
+
+
+def decimals_as_written(bodies: Column) -> Column:
+    """Per ad of a page, its decimal numbers by key.
 
-    Null unless the page holds a decimal number under one of the keys: Spark's
-    JSON parser re-prints decimals (``102000000.0`` becomes ``1.02E8``), so only
-    those pages need the literals.  Everything is array work within the page.
+    Spark's JSON parser re-prints decimals (``102000000.0`` becomes ``1.02E8``),
+    and ids and codes must stay as written.  Callers give null for other pages.
     """
-    keys = "|".join(TEXT_KEYS)
-    has_decimal = body.rlike('"(?:' + keys + r')"\s*:\s*-?[0-9]+[.eE]')
-    fields = []
-    for k in TEXT_KEYS:
-        literals = F.regexp_extract_all(body, F.lit('"' + k + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]"), F.lit(1))
-        pattern = F.lit('"' + k + r'":(-?[0-9])')
-        counts = F.transform(ads, lambda x: F.size(F.regexp_extract_all(x, pattern, F.lit(1))))
-        before = F.transform(counts, lambda c, i: F.aggregate(F.slice(counts, 1, i), F.lit(0), lambda a, b: a + b))
-        fields += [literals.alias(k), counts.alias(f"n_{k}"), before.alias(f"b_{k}")]
-    return F.when(has_decimal, F.struct(*fields))
+    return F.pandas_udf(_decimals_of_pages, "array<map<string, string>>")(bodies)
 
 
 def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int = PAGE_LIMIT) -> DataFrame:
@@ -113,15 +120,18 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
 
     Positions count from 0; the JSON text keeps the ad's keys in their order.
     ``ads_before`` is carried so ads can be numbered within a crawl without
-    another sort, and ``literals`` (see ``_page_literals``) so text fields can
-    keep decimal literals as written.
+    another sort, and ``literals`` (see ``decimals_as_written``) so text fields
+    can keep decimals as written.
     """
     chosen = selected_pages_with_body(pages, total, limit)
     ads = F.from_json(F.col("body"), "ads array<string>").getField("ads")
     # Spark gives a string element's content without quotes; pages holding an
     # element that is not an object are also parsed as variants, which render
     # any element as JSON text (objects keep the string form: it keeps key order).
-    odd = F.exists(F.col("_ads"), lambda x: x.isNull() | ~x.startswith("{"))
+    # A string element may itself begin with a brace.
+    braced = F.col("body").rlike(r'[\[,]\s*"(\{|\\u007[bB])')
+    odd = braced | F.exists(F.col("_ads"), lambda x: x.isNull() | ~x.startswith("{"))
+    has_decimal = F.col("body").rlike(r'"\s*:\s*-?[0-9]+[.eE]')
     # Page-level values are computed in their own projection below the explode,
     # so they run once per page and the page body is not copied into every ad.
     per_page = chosen.select(
@@ -134,50 +144,52 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
         "crawl_id",
         "page",
         "ads_before",
-        _page_literals(F.col("body"), F.col("_ads")).alias("literals"),
+        decimals_as_written(F.when(has_decimal, F.col("body"))).alias("_literals"),
         "_ads",
         F.when(odd, F.from_json(F.col("body"), "ads array<variant>").getField("ads")).alias("_variants"),
     )
     exploded = per_page.select(
-        "crawl_id", "page", "ads_before", "literals", "_variants", F.posexplode("_ads").alias("pos", "_text")
+        "crawl_id", "page", "ads_before", "_literals", "_variants", F.posexplode("_ads").alias("pos", "_text")
     )
     element = F.element_at(F.col("_variants"), F.col("pos") + 1)
     as_json = F.when(
         F.col("_variants").isNotNull() & ~F.schema_of_variant(element).startswith("OBJECT"), F.to_json(element)
     ).otherwise(F.col("_text"))
-    return exploded.select("crawl_id", "page", "ads_before", "literals", "pos", as_json.alias("ad_json"))
+    literals = F.get("_literals", F.col("pos")).alias("literals")
+    return exploded.select("crawl_id", "page", "ads_before", literals, "pos", as_json.alias("ad_json"))
+
+
+def with_page_literals(typed: DataFrame, keys: Sequence[str] = TEXT_KEYS) -> DataFrame:
+    """Replace re-printed decimals in the text fields ``keys`` by the number as written."""
+    return typed.withColumns({k: F.coalesce(F.col("literals")[k], F.col(k)) for k in keys})
+
+
+def tabulate_ads(ads: DataFrame, fields: Sequence[tuple[str, str]] = AD_FIELDS) -> DataFrame:
+    """Ads typed on ``fields``, pairs of key and type; absent keys are null, other keys are ignored.
+
+    Types are ``string``, ``float``, ``double`` and ``bigint``.
+    """
+    typed = with_json_fields(ads, F.col("ad_json"), fields)
+    if "literals" in ads.columns:
+        typed = with_page_literals(typed, [name for name, kind in fields if kind == "string"])
+    return typed.select("crawl_id", "page", "pos", *[name for name, _ in fields])
 
 
-def with_page_literals(typed: DataFrame) -> DataFrame:
-    """Replace re-printed decimals in text fields by the literal from the page body.
+def benefits_by_category(ads: DataFrame) -> DataFrame:
+    """Per category and benefit: the ads naming it, all ads of the category, and the share.
 
-    An ad's literal for key ``k`` is the page's literal number ``b + 1`` where
-    ``b`` counts the numeric ``k`` values on earlier ads of the page (see
-    ``_page_literals``).  Applied only where a page holds decimal text values
-    and the ad has exactly one numeric ``k``; no shuffle or sort is involved.
+    Only text elements of an ad's ``benefits`` array count, each once per ad.
     """
-    keys = [k for k in TEXT_KEYS if k in typed.columns]
-    lits = F.col("literals")
-    slot = F.col("pos") + 1
-    fixes = {}
-    for k in keys:
-        count = F.element_at(lits.getField(f"n_{k}"), slot)
-        before = F.element_at(lits.getField(f"b_{k}"), slot)
-        literal = F.element_at(lits.getField(k), before + 1)
-        reprinted = F.col(k).rlike(r"^-?[0-9][0-9]*[.eE]")
-        fixes[k] = F.when(lits.isNotNull() & reprinted & (count == 1), literal).otherwise(F.col(k))
-    return typed.withColumns(fixes)
-
-
-def tabulate_ads(ads: DataFrame) -> DataFrame:
-    """Ads typed on the ad schema; absent keys are null, other keys are ignored."""
-    names = [name for name, _ in AD_FIELDS]
-    literals = "literals" if "literals" in ads.columns else None
-    base = ads.select("crawl_id", "page", "pos", "ad_json", *([literals] if literals else []))
-    typed = with_json_fields(base, F.col("ad_json"), AD_FIELDS)
-    if literals:
-        typed = with_page_literals(typed)
-    return typed.select("crawl_id", "page", "pos", *names)
+    typed = with_page_literals(with_json_fields(ads, F.col("ad_json"), [("category", "string")]), ["category"])
+    elements = F.when(F.col("ad_json").startswith("{"), F.from_json("ad_json", "benefits array<variant>")["benefits"])
+    texts = F.filter(elements, lambda x: F.schema_of_variant(x) == "STRING")
+    named = F.array_distinct(F.transform(texts, lambda x: F.variant_get(x, "$", "string")))
+    # A null beside an ad's benefits stands for the ad itself, so one count gives both figures.
+    each = F.explode(F.array_append(F.coalesce(named, F.array().cast("array<string>")), F.lit(None))).alias("benefit")
+    counts = typed.select("category", each).groupBy("category", "benefit").agg(F.count("*").alias("ads"))
+    totals = counts.where("benefit is null").select(F.col("category").alias("of"), F.col("ads").alias("category_ads"))
+    joined = counts.where("benefit is not null").join(totals, F.col("category").eqNullSafe(F.col("of")))
+    return joined.select("category", "benefit", "ads", "category_ads", (F.col("ads") / F.col("category_ads")).alias("share"))
 
 
 def assign_chunks(ads: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
