@@ -8,6 +8,7 @@
     python -m jobpulse load --cleansed TOPIC --table DB.TABLE --checkpoints DIR [--database-location DIR]
     python -m jobpulse rebuild --cleansed TOPIC --table DB.TABLE --checkpoints DIR [--database-location DIR]
     python -m jobpulse purge --table DB.TABLE [--as-of ISO] [--days 7]
+    python -m jobpulse merge --table DB.TABLE [--open-from DATE]
 
 A TOPIC is a Parquet folder path, or ``kafka://host:port[,host:port]/topic``.
 ``stream`` and ``load`` run until stopped; add ``--once`` to process what is
@@ -91,6 +92,11 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--database-location")
         if name == "load":
             p.add_argument("--once", action="store_true")
+            p.add_argument("--interval", help='store what arrives within this time at once, e.g. "1 hour"')
+
+    mer = sub.add_parser("merge", help="merge the loads of past posting dates")
+    mer.add_argument("--table", required=True)
+    mer.add_argument("--open-from", type=dt.date.fromisoformat, help="first date left as it is; default: today (UTC)")
 
     pur = sub.add_parser("purge", help="drop expired date partitions")
     pur.add_argument("--table", required=True)
@@ -132,7 +138,12 @@ def main(argv=None, spark: SparkSession | None = None) -> None:
     elif args.command == "load":
         serving_load.create_serving_table(spark, args.table, args.database_location)
         query = serving_load.start_serving_load(
-            spark, parse_topic(args.cleansed), args.table, args.checkpoints, available_now=args.once
+            spark,
+            parse_topic(args.cleansed),
+            args.table,
+            args.checkpoints,
+            available_now=args.once,
+            interval=args.interval,
         )
         query.awaitTermination()
         if query.exception() is not None:
@@ -141,6 +152,9 @@ def main(argv=None, spark: SparkSession | None = None) -> None:
         serving_load.rebuild_serving_table(
             spark, parse_topic(args.cleansed), args.table, args.checkpoints, args.database_location
         )
+    elif args.command == "merge":
+        open_from = args.open_from or dt.datetime.now(dt.timezone.utc).date()
+        print("merged", len(serving_load.merge_closed_dates(spark, args.table, open_from)), "dates")
     elif args.command == "purge":
         dropped = serving_load.purge_expired_postings(spark, args.table, _now_ms(args.as_of), args.days)
         print("dropped partitions for", len(dropped), "dates")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpulse.operators import reports, serving
+from jobpulse.operators import imputation, reports, serving
 from jobpulse.settings import RETENTION_DAYS, iso_utc_to_ms, use_utc
 from jobpulse.sources.tables import read_table
 
@@ -152,3 +152,8 @@ def company_postings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reposted_jobs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs advertised under several listings at once, which inflate demand figures."""
     return reports.reposted_jobs_report(_serving(spark, tables_dir))
+
+
+def impute_missing_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posting with its salary, estimated from similar postings where it states none."""
+    return imputation.impute_missing_salaries(_serving(spark, tables_dir))
