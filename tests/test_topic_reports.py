@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from jobpulse.operators.topic_reports import cleansed_message_audit
 from jobpulse.plans import serving_reports, topic_jobs
 from tests.test_cleanse import plain_parse
 
@@ -157,3 +158,16 @@ def test_pipeline_reconciliation_counts(spark, scale):
     got = {r.posting_date: [r.raw_messages, r.cleansed_messages, r.served_rows]
            for r in topic_jobs.pipeline_reconciliation(spark, folder).collect()}
     assert got == want
+
+
+def test_audit_counts_each_kind_of_fault_per_tier(spark):
+    values = [
+        '{"ad_id":"1","salary_tier":"Entry","min_salary":0.0,"max_salary":0.0,"average_salary":0.0,"timestamp_iso":1}',
+        '{"salary_tier":"Entry","min_salary":2.0E6,"max_salary":4.0E6,"average_salary":1.0E6}',
+        '{"list_id":"5","salary_tier":"Senior","average_salary":0.0,"timestamp_iso":5}',
+        "{bad",
+    ]
+    messages = spark.createDataFrame([(value.encode(),) for value in values], "msg_value binary")
+    got = {row.salary_tier: tuple(row)[1:] for row in cleansed_message_audit(messages).collect()}
+    # Messages, wrong averages, wrong tiers, without time, without ids.
+    assert got == {"Entry": (2, 1, 0, 1, 1), "Senior": (1, 0, 1, 0, 0), None: (1, 1, 1, 1, 1)}

@@ -7,6 +7,7 @@ import json
 import os
 
 from jobpulse.operators.reports import reposted_jobs_report
+from jobpulse.plans.landing_checks import chunk_copy_agreement
 from jobpulse.plans.publish import ingest_chunk_files_to_topic, message_fields
 from jobpulse.schemas import SERVING_DDL
 from jobpulse.sources import listing
@@ -89,3 +90,22 @@ def test_reposted_jobs(spark):
             row("3", "Café", "cook", region=None), row("4", None, "cook"), row(None, "café", "cook"), row("5", " ", "cook")]
     got = reposted_jobs_report(spark.createDataFrame(rows, SERVING_DDL)).collect()
     assert [tuple(r) for r in got] == [("café", "cook", "1", 2, 3, 5, 9)]
+
+
+def test_copies_of_a_chunk_are_compared_row_by_row(spark, tmp_path):
+    land(tmp_path, {
+        "a/jobs_001.csv": "list_id,subject\n1,x\n2,\n",
+        "a/jobs_001.json": '[{"list_id":"1","subject":"x"},{"list_id":"2","subject":null}]',
+        "a/jobs_002.csv": "list_id,subject\n1,x\n2,y\n",
+        "a/jobs_002.json": '[{"list_id":"1","subject":"z"},{"list_id":"2","subject":"y"}]',
+        "a/jobs_003.csv": "list_id\n1\n",
+        "a/jobs_003.json": '[{"list_id":"1"},{"list_id":"2"}]',
+        "a/jobs_004.csv": "list_id\n1\n",
+        "a/jobs_001 (1).csv": "list_id\n9\n",
+    })
+    found = chunk_copy_agreement(spark, str(tmp_path / "landing")).collect()
+    assert {r.chunk: (r.csv_rows, r.json_rows, r.mismatched, r.agree) for r in found} == {
+        "001": (2, 2, 0, True),
+        "002": (2, 2, 1, False),
+        "003": (1, 2, 0, False),
+    }
