@@ -2,55 +2,56 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.storage import shared_folder, store
-from jobpulse.llm.words import Words, blocks, split_words
+from jobpulse.llm.storage import store
+from jobpulse.llm.words import blocks, mixed, split_words
 
-#: Words that make up at least this share of all tokens form the vocabulary, so it
-#: never has more than a million.  The rest are one class of rare words.
+#: Words that make up at least this share of all tokens, so a million at most, are
+#: broadcast.  The others are joined.
 LEAST_SHARE = 1e-6
 
-#: Longer n-grams need this share, so no order ever has more than five million.
+#: The same for longer n-grams, of which five million at most are broadcast.
 LEAST_NGRAM_SHARE = 2e-7
 
+#: Keys of joins with at least this share are joined by broadcast, so none fills a task.
+LEAST_KEY_SHARE = 1e-5
+
 #: Counts up to this one are discounted.
 MOST_DISCOUNTED = 5
 
-#: Added to each count of the unigram scores, and within the class of rare words.
+#: Added to each count of the unigram scores.
 SMOOTHING = 0.1
 
-RARE, END, START, FIRST_WORD = 0, 1, 2, 3
-_ID_BITS = 20
+#: Stand for the end of a text and for what comes before it, among the hashes of words.
+END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+
+_PAIR = np.uint64(0x9FB21C651E98DF25)
 _BLOCK = 8_000_000
-_SCORES = "doc_id long, n_tokens long, n_rare long, frequent_score double, model_score double, rare array<long>"
 
 
 @dataclass
-class Level:
-    """N-grams of one order: packed ids, counts, log probabilities, and contexts with their log backoff weights."""
-
-    ngrams: np.ndarray
-    counts: np.ndarray
-    log_probs: np.ndarray
-    contexts: np.ndarray
-    log_weights: np.ndarray
+class KatzModel:
+    """Probabilities of words after up to ``order - 1`` others; they add up to one for every context.
 
+    ``words`` has ``word``, ``seen`` (its count) and ``prob``.  Each level has the
+    n-grams of one order (``context``, ``lower``: the n-gram without its first word,
+    ``seen``, ``prob``) and the contexts (``context``, ``seen``, ``weight``: the
+    factor for what never followed).  All words that weren't seen share ``unknown``.
+    """
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each wanted key's value, and whether it is there; ``keys`` are in order."""
-    if not len(keys):
-        return np.full(len(wanted), default), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    there = keys[at] == wanted
-    return np.where(there, values[at], default), there
+    total: int
+    n_ends: int
+    distinct: int
+    unknown: float
+    words: DataFrame
+    levels: list[tuple[DataFrame, DataFrame]] = field(default_factory=list)
 
 
 def discounts(times_seen: dict[int, int]) -> np.ndarray:
@@ -71,176 +72,202 @@ def discounts(times_seen: dict[int, int]) -> np.ndarray:
     return out
 
 
-class KatzModel:
-    """Probabilities of word ids after up to ``order - 1`` others; they add up to one for every context."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, n_ends: int, total: int, seen: dict[int, int]):
-        order = np.argsort(words)
-        self.words, self.counts, self.n_ends, self.total = words[order], counts[order], n_ends, total
-        probs = np.zeros(FIRST_WORD + len(words))
-        probs[END], probs[FIRST_WORD:] = n_ends or 0.5, self.counts * discounts(seen)[np.where(self.counts > MOST_DISCOUNTED, 0, self.counts)]
-        # One more token than seen, so that rare words never lose all probability.
-        probs /= total + 1
-        probs[RARE] = 1 - probs.sum()
-        with np.errstate(divide="ignore"):
-            self.log_unigrams = np.log10(probs)
-        self.levels: list[Level] = []
-
-    @property
-    def order(self) -> int:
-        return 1 + len(self.levels)
-
-    def _context_counts(self, contexts: np.ndarray) -> np.ndarray:
-        """How often each context was followed by anything."""
-        if self.order == 1:
-            rare = self.total - self.n_ends - self.counts.sum()
-            return np.concatenate([[rare, 0, self.n_ends], self.counts])[contexts]
-        counts, _ = _look_up(self.levels[-1].ngrams, self.levels[-1].counts, contexts, 0)
-        only_start = sum(START << (_ID_BITS * back) for back in range(self.order))
-        return np.where(contexts == only_start, self.n_ends, counts)
-
-    def add_level(self, ngrams: np.ndarray, counts: np.ndarray, seen: dict[int, int]) -> None:
-        """Add the next order's n-grams; ``seen`` tells how many there are of each low count."""
-        by_key = np.argsort(ngrams)
-        ngrams, counts = ngrams[by_key], counts[by_key]
-        lower = 10 ** self._log_probs(ngrams, self.order)
-        context, which = np.unique(ngrams >> _ID_BITS, return_inverse=True)
-        totals = self._context_counts(context)
-        probs = counts * discounts(seen)[np.where(counts > MOST_DISCOUNTED, 0, counts)] / (totals[which] + 1)
-        kept = 1 - np.bincount(which, probs, len(context))
-        unseen = 1 - np.bincount(which, lower, len(context))
-        # Where every word was seen, nothing is left to back off to.
-        full = unseen < 1e-12
-        probs = np.where(full[which], probs / (1 - kept[which]), probs)
-        weights = np.where(full, 1.0, kept / np.where(full, 1.0, unseen))
-        self.levels.append(Level(ngrams, counts, np.log10(probs), context, np.log10(weights)))
-
-    def _log_probs(self, packed: np.ndarray, order: int) -> np.ndarray:
-        """Log probability of the last id in each packed n-gram, by its last ``order`` ids."""
-        if order == 1:
-            return self.log_unigrams[packed & ((1 << _ID_BITS) - 1)]
-        level = self.levels[order - 2]
-        packed = packed & ((1 << (_ID_BITS * order)) - 1)
-        log_probs, there = _look_up(level.ngrams, level.log_probs, packed, 0.0)
-        rest = packed[~there]
-        weights, _ = _look_up(level.contexts, level.log_weights, rest >> _ID_BITS, 0.0)
-        log_probs[~there] = weights + self._log_probs(rest, order - 1)
-        return log_probs
-
-    def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text's words with its end, and where each text begins."""
-        at, there = _look_up(self.words, np.arange(len(self.words)), words.hashes.view(np.int64), -1)
-        ids = np.where(there, at.astype(np.int64) + FIRST_WORD, RARE)
-        return np.insert(ids, words.first[1:], END), words.first + np.arange(len(words.first))
-
-    def pack(self, ids: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
-        """Each id with the ``order - 1`` before it in one number; texts follow on starts."""
-        place = np.arange(len(ids)) - np.repeat(first[:-1], np.diff(first))
-        packed = ids.copy()
-        for back in range(1, order):
-            before = np.where(place >= back, np.roll(ids, back), START)
-            packed |= before << (_ID_BITS * back)
-        return packed
-
-    def score(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return self._log_probs(self.pack(ids, first, self.order), self.order)
-
-
-def fit(texts: DataFrame, order: int = 2) -> tuple[KatzModel, DataFrame, int]:
-    """A model of ``text``, each word's count (``word`` as a hash, ``n``), and the number of distinct tokens.
-
-    Counts of the n-grams in use are written as one table, partitioned by order.
-    """
-    spark = texts.sparkSession
-    words = texts.select("text").mapInArrow(_count_words, "word long, n long")
-    counts = store(words.groupBy("word").agg(F.sum("n").alias("n")), "words")
+def _discounted(counts: DataFrame) -> tuple[Column, dict[int, int]]:
+    """The column ``seen`` after discounts, and how many rows have each low count."""
+    times_seen = dict(counts.where(F.col("seen") <= MOST_DISCOUNTED + 1).groupBy("seen").count().collect())
+    out = F.col("seen").cast("double")
+    for count, factor in enumerate(discounts(times_seen)):
+        out = F.when(F.col("seen") == count, float(count * factor)).otherwise(out)
+    return out, times_seen
+
+
+def _look_up(rows: DataFrame, table: DataFrame, key: str, total: int, how: str = "inner") -> DataFrame:
+    """Join ``table``, which has each key once, with the key's count as ``seen``."""
+    often = F.col("seen") >= LEAST_KEY_SHARE * total
+    common, rest = table.where(often).drop("seen"), table.where(~often).drop("seen")
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(others.join(rest, key, how))
+
+
+def _pairs(context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    return mixed(context * _PAIR + lower)
+
+
+def ngram_keys(tokens: np.ndarray, first: np.ndarray, order: int) -> dict[str, np.ndarray]:
+    """For each token and order from 2 on, hashes of the words before it and of the n-gram without its first word."""
+    keys, lower = {}, tokens
+    for size in range(2, order + 1):
+        context = np.roll(lower, 1)
+        context[first[:-1]] = START + np.uint64(size)
+        keys |= {f"context{size}": context, f"lower{size}": lower}
+        lower = _pairs(context, lower)
+    return keys
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words with its end, and where each text begins."""
+    words = split_words(texts, lower=True)
+    return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
+
+
+def _signed(hashes: np.ndarray) -> pa.Array:
+    return pa.array(hashes.view(np.int64))
+
+
+def fit(texts: DataFrame, order: int = 2) -> KatzModel:
+    """A model of ``text``.  All counts are kept, in stored tables."""
+    words = texts.select("text").mapInArrow(_count_words, "word long, seen long")
+    counts = store(words.groupBy("word").agg(F.sum("seen").alias("seen")), "words")
     n_ends = texts.count()
-    n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_words, distinct = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
     total = n_words + n_ends
-    vocabulary = counts.where(F.col("n") >= LEAST_SHARE * total).toArrow()
-    seen = dict(counts.where(F.col("n") <= MOST_DISCOUNTED + 1).groupBy("n").count().collect())
-    model = KatzModel(vocabulary["word"].to_numpy(), vocabulary["n"].to_numpy(), n_ends, total, seen)
-    folder = f"{shared_folder(spark)}/ngrams-{uuid.uuid4().hex}"
+    discounted, times_seen = _discounted(counts)
+    lost = sum(r * times_seen.get(r, 0) * (1 - factor) for r, factor in enumerate(discounts(times_seen)))
+    # One more token than seen, so that unknown words never lose all probability.
+    end = (n_ends or 0.5) / (total + 1)
+    unknown = (1 + lost) / (total + 1) if n_ends else 0.5
+    ends = texts.sparkSession.range(1).select(F.lit(int(END.view(np.int64))).alias("word"), F.lit(n_ends).cast("long").alias("seen"), F.lit(end).alias("prob"))
+    model = KatzModel(total, n_ends, distinct + (n_ends > 0), unknown, counts.withColumn("prob", discounted / (total + 1)).unionByName(ends))
+    lower = model.words.withColumnRenamed("word", "lower")
     for size in range(2, order + 1):
-        found = texts.select("text").mapInArrow(_count_ngrams(spark.sparkContext.broadcast(model), size), "ngram long, n long")
-        found = found.groupBy("ngram").agg(F.sum("n").alias("n"))
-        # Rare n-grams only count towards the numbers of those seen once, twice and so on.
-        use = F.col("n") >= LEAST_NGRAM_SHARE * total
-        found = found.groupBy(F.when(use, F.col("ngram")).otherwise(-F.least("n", F.lit(MOST_DISCOUNTED + 2))).alias("ngram"))
-        found.agg(F.sum("n").alias("n"), F.count("*").alias("ngrams")).write.parquet(f"{folder}/order={size}")
-        table = spark.read.parquet(folder).where(F.col("order") == size).select("ngram", "n", "ngrams").toArrow()
-        ngrams, n, times = (table[c].to_numpy() for c in table.column_names)
-        seen = {r: int(times[ngrams == -r].sum() + ((ngrams >= 0) & (n == r)).sum()) for r in range(1, MOST_DISCOUNTED + 2)}
-        model.add_level(ngrams[ngrams >= 0], n[ngrams >= 0], seen)
-    return model, counts, distinct + (n_ends > 0)
+        found = texts.select("text").mapInArrow(_count_ngrams(size), "context long, lower long, seen long")
+        ngrams = store(found.groupBy("context", "lower").agg(F.sum("seen").alias("seen")), "ngrams")
+        discounted, _ = _discounted(ngrams)
+        sums = _look_up(ngrams.withColumn("mass", discounted), lower, "lower", total).groupBy("context")
+        sums = sums.agg(F.sum("seen").alias("seen"), F.sum("mass").alias("mass"), F.sum("prob").alias("below"))
+        weight = (1 - F.col("mass") / (F.col("seen") + 1)) / F.greatest(1 - F.col("below"), F.lit(1e-15))
+        contexts = store(sums.select("context", "seen", weight.alias("weight")), "contexts")
+        followed = contexts.withColumn("followed", F.col("seen") + 1).drop("weight")
+        level = _look_up(ngrams.withColumn("mass", discounted), followed, "context", total)
+        level = level.select("context", "lower", "seen", (F.col("mass") / F.col("followed")).alias("prob"))
+        model.levels.append((level, contexts))
+        lower = level.mapInArrow(_as_lower, "lower long, seen long, prob double")
+    return model
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, most=_BLOCK):
         words, counts = np.unique(split_words(block["text"], lower=True).hashes.view(np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "seen"])
 
 
-def _count_ngrams(broadcast, size: int):
+def _count_ngrams(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = broadcast.value
         for block in blocks(batches, most=_BLOCK):
-            ngrams, counts = np.unique(model.pack(*model.ids(split_words(block["text"], lower=True)), size), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ngrams), pa.array(counts)], ["ngram", "n"])
+            keys = ngram_keys(*_tokens(block["text"]), size)
+            context, lower = keys[f"context{size}"], keys[f"lower{size}"]
+            _, at, counts = np.unique(_pairs(context, lower), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([_signed(context[at]), _signed(lower[at]), pa.array(counts)], ["context", "lower", "seen"])
 
     return count
 
 
+def _hashed(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Hashes of whole n-grams, given their ``context`` and ``lower``."""
+    return _pairs(*(table[c].to_numpy().view(np.uint64) for c in ("context", "lower")))
+
+
+def _as_lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([_signed(_hashed(batch)), batch["seen"], batch["prob"]], ["lower", "seen", "prob"])
+
+
+def score_ngrams(queries: DataFrame, model: KatzModel) -> DataFrame:
+    """The sum of log10 probabilities (``score``) of each ``row``'s n-grams, given by the columns of ``ngram_keys``."""
+    solved = []
+    queries = queries.withColumns({"times": F.lit(1).cast("long"), "score": F.lit(0.0)})
+    for size in range(len(model.levels) + 1, 1, -1):
+        context, lower = f"context{size}", f"lower{size}"
+        level, contexts = model.levels[size - 2]
+        level = level.select(F.col("context").alias(context), F.col("lower").alias(lower), "prob")
+        keys = [c for c in queries.columns if c not in ("row", "times", "score")]
+        found = queries.join(level, [context, lower], "left")
+        # What was found is one sum for each row; only the others keep their keys.
+        found = found.groupBy("row", *[F.when(F.col("prob").isNull(), F.col(c)).alias(c) for c in keys])
+        score = F.col("score") + F.col("times") * F.coalesce(F.log10("prob"), F.lit(0.0))
+        found = store(found.agg(F.sum("times").alias("times"), F.sum(score).alias("score")), "found")
+        solved.append(found.where(F.col(context).isNull()).select("row", "score"))
+        rest = _look_up(found.where(F.col(context).isNotNull()), contexts.withColumnRenamed("context", context), context, model.total, "left")
+        score = F.col("score") + F.col("times") * F.coalesce(F.log10("weight"), F.lit(0.0))
+        queries = rest.withColumn("score", score).drop("weight", context, *([lower] if size > 2 else []))
+    words = _look_up(queries, model.words.withColumnRenamed("word", "lower2"), "lower2", model.total, "left")
+    score = F.col("score") + F.col("times") * F.log10(F.coalesce("prob", F.lit(model.unknown)))
+    solved.append(words.select("row", score.alias("score")))
+    everything = solved[0]
+    for part in solved[1:]:
+        everything = everything.unionByName(part)
+    return everything.groupBy("row").agg(F.sum("score").alias("score"))
+
+
 def score_texts(docs: DataFrame, learn_from: DataFrame, order: int = 2) -> DataFrame:
     """Log10 probabilities of whole texts under models learnt from the ``text`` of other rows.
 
     Tokens are words between ASCII white space, A-Z in lower case, and an end after
     each text.  Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in
     the texts learnt from), ``train_tokens`` (how many those have), ``base_score``
-    (unigram counts plus 0.1) and ``score`` (the backoff model).  A rare word has the
-    probability of its class in that context times its own share of the class.
+    (unigram counts plus 0.1) and ``score`` (the backoff model of ``order`` 2 or more).
 
     A null or empty text is its end alone.  Without any text to learn from, scores
     are those of unknown words.  Rows that repeat a ``doc_id`` have a row each.
     """
-    model, counts, distinct = fit(learn_from, order)
+    model = fit(learn_from, order)
     total = model.total
-    all_tokens = total + SMOOTHING * (distinct + 1)
-    n_words = len(model.counts)
-    rare_tokens = total - model.n_ends - int(model.counts.sum()) + SMOOTHING * (distinct - (model.n_ends > 0) - n_words + 1)
-    broadcast = docs.sparkSession.sparkContext.broadcast(model)
+    all_tokens = total + SMOOTHING * (model.distinct + 1)
+    frequent = F.col("seen") >= max(1, LEAST_SHARE * total)
+    words = model.words.where(frequent).select("word", "seen").toArrow()
+    ngrams = model.levels[-1][0].where(F.col("seen") >= LEAST_NGRAM_SHARE * total).toArrow()
+    tables = _in_order(words["word"].to_numpy().view(np.uint64), words["seen"].to_numpy()), _in_order(_hashed(ngrams), np.log10(ngrams["prob"].to_numpy()))
+    broadcast = docs.sparkSession.sparkContext.broadcast(tables)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    scored = store(texts.mapInArrow(_score(broadcast, all_tokens), _SCORES).withColumn("row", F.monotonically_increasing_id()), "scores")
+    keys = ", ".join(f"context{size}: long, lower{size}: long" for size in range(2, order + 1))
+    schema = f"doc_id long, n_tokens long, n_rare long, frequent_score double, model_score double, rare array<long>, others array<struct<{keys}>>"
+    scored = store(texts.mapInArrow(_score(broadcast, order), schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     # Frequent words are scored already, so no word left here has many rows.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < LEAST_SHARE * total), "word", "left")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_score"), F.count("n").alias("rare_known"))
+    rare = scored.select("row", F.explode("rare").alias("word")).join(model.words.where(~frequent).select("word", "seen"), "word", "left")
+    known = F.count_if(F.col("seen") > 0).alias("rare_known")
+    rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("seen", F.lit(0)) + SMOOTHING)).alias("rare_score"), known)
+    others = score_ngrams(scored.select("row", F.inline("others")), model).withColumnRenamed("score", "others_score")
     rare_score, rare_known = F.coalesce("rare_score", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
-    ends_known = F.lit(0 if model.n_ends else 1)
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "others").join(rare, "row", "left").join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.col("n_rare") + rare_known - ends_known).alias("n_known"),
+        (F.col("n_tokens") - F.col("n_rare") + rare_known).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + rare_score - F.col("n_rare") * float(np.log10(all_tokens))).alias("base_score"),
-        (F.col("model_score") + rare_score - F.col("n_rare") * float(np.log10(rare_tokens))).alias("score"),
+        (F.col("frequent_score") + rare_score - F.col("n_tokens") * float(np.log10(all_tokens))).alias("base_score"),
+        (F.col("model_score") + F.coalesce("others_score", F.lit(0.0))).alias("score"),
     )
 
 
-def _score(broadcast, all_tokens: float):
+def _in_order(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _values(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each wanted key's value, or 0, and whether it is there."""
+    keys, values = table
+    if not len(keys):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    there = keys[at] == wanted
+    return np.where(there, values[at], 0), there
+
+
+def _score(broadcast, order: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = broadcast.value
-        counts = np.concatenate([[0, model.n_ends, 0], model.counts])
-        base = np.log10((counts + SMOOTHING) / all_tokens)
-        base[RARE] = 0
+        words, ngrams = broadcast.value
         for block in blocks(batches):
-            words = split_words(block["text"], lower=True)
-            ids, first = model.ids(words)
-            rare = ids == RARE
-            before = np.append(0, np.cumsum(rare))[first]
-            hashes = words.hashes.view(np.int64)[np.delete(rare, first[1:] - 1)]
-            sums = [np.add.reduceat(x, first[:-1]) for x in (base[ids], model.score(ids, first))]
-            columns = [block["doc_id"], pa.array(np.diff(first), pa.int64()), pa.array(np.diff(before), pa.int64()), *map(pa.array, sums)]
-            columns.append(pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(hashes)))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_rare", "frequent_score", "model_score", "rare"])
+            tokens, first = _tokens(block["text"])
+            keys = ngram_keys(tokens, first, order)
+            counts, frequent = _values(words, tokens)
+            base = np.where(frequent, np.log10(counts + SMOOTHING), 0)
+            log_probs, solved = _values(ngrams, _pairs(keys[f"context{order}"], keys[f"lower{order}"]))
+            rare_before, others_before = (np.append(0, np.cumsum(~x))[first] for x in (frequent, solved))
+            sums = [np.add.reduceat(x, first[:-1]) for x in (base, log_probs)]
+            columns = [block["doc_id"], pa.array(np.diff(first), pa.int64()), pa.array(np.diff(rare_before), pa.int64()), *map(pa.array, sums)]
+            columns.append(pa.ListArray.from_arrays(pa.array(rare_before, pa.int32()), _signed(tokens[~frequent])))
+            others = pa.StructArray.from_arrays([_signed(k[~solved]) for k in keys.values()], list(keys))
+            columns.append(pa.ListArray.from_arrays(pa.array(others_before, pa.int32()), others))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_rare", "frequent_score", "model_score", "rare", "others"])
 
     return score

@@ -9,11 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from jobpulse.llm import katz_backoff
 from jobpulse.llm.jobs import tokenizer_file
-from jobpulse.llm.katz_backoff import END, RARE, fit, score_texts
+from jobpulse.llm.katz_backoff import fit, ngram_keys, score_ngrams, score_texts
 from jobpulse.llm.retrieval_packing import pack_with_neighbours
 from jobpulse.llm.tokens import WordEncoder
 from jobpulse.llm.wavelet_shards import WaveletMatrix, open_shard, read_token_shards, write_token_shards
+from jobpulse.llm.words import split_words
 from tests.llm import plain
 
 
@@ -93,11 +95,35 @@ def test_unigram_scores(odd_docs, odd_rows, no_docs):
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_probabilities_add_up_to_one_after_every_context(odd_docs, order):
-    model, _, _ = fit(odd_docs.where("doc_id < 12"), order)
-    every = np.array([RARE, END, *range(3, 3 + len(model.words))])
-    for context in model.levels[-1].contexts[::7]:
-        assert (10 ** model._log_probs(context << 20 | every, order)).sum() == pytest.approx(1)
+def test_probabilities_add_up_to_one_after_every_context(spark, odd_docs, odd_rows, order):
+    model = fit(odd_docs.where("doc_id < 12"), order)
+    unknown = np.uint64(12345)
+    every = np.append(model.words.toArrow()["word"].to_numpy().view(np.uint64), unknown)
+    seen = split_words(pa.array([odd_rows[5][1]]), lower=True).hashes
+    contexts = [seen[i : i + n] for i in range(0, 280, 40) for n in range(order)] + [np.array([unknown] * 2)]
+    rows = []
+    for number, context in enumerate(contexts):
+        texts = np.concatenate([np.append(context, word) for word in every])
+        length = len(context) + 1
+        keys = ngram_keys(texts, np.arange(0, len(texts) + 1, length), order)
+        last = [k[length - 1 :: length].view(np.int64).tolist() for k in keys.values()]
+        rows += [(number * len(every) + i, *found) for i, found in enumerate(zip(*last, strict=True))]
+    queries = spark.createDataFrame(rows, "row long, " + ", ".join(f"{k} long" for k in keys))
+    sums = np.zeros(len(contexts))
+    for row in score_ngrams(queries, model).collect():
+        sums[row.row // len(every)] += 10**row.score
+    assert sums == pytest.approx(np.ones(len(contexts)))
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_do_not_depend_on_what_is_broadcast(odd_docs, monkeypatch, order):
+    def scores() -> dict[int, float]:
+        return {r.doc_id: r.score for r in score_texts(odd_docs, odd_docs.where("doc_id % 4 > 0"), order).collect()}
+
+    expected = scores()
+    monkeypatch.setattr(katz_backoff, "LEAST_SHARE", 0.01)
+    monkeypatch.setattr(katz_backoff, "LEAST_NGRAM_SHARE", 0.002)
+    assert scores() == pytest.approx(expected)
 
 
 def test_context_helps_on_held_out_texts(spark, sf001):
