@@ -46,3 +46,13 @@ def test_one_label_says_little_about_a_host(spark):
     pages = spark.createDataFrame([(i, f"http://h{i}.example.com/") for i in range(200)], "page_id long, url string")
     outcomes = spark.createDataFrame([(i, i == 0) for i in range(200)], "page_id long, bad boolean")
     assert judge_urls(pages, outcomes, [], SITE_SUFFIXES).where("verdict = 'block'").count() == 0
+
+
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    urls = {i: f"http://h{i % 5}.bad.org/" for i in range(500)} | {i: f"http://h{i % 50}.good{i % 7}.org/" for i in range(500, 1500)}
+    new = {2000: ("http://new.bad.org/", "block"), 2001: ("http://new.good1.org/", "allow"), 2002: ("http://new.org/", "allow"), 2003: ("http://new.com/", "allow")}
+    pages = spark.createDataFrame([*urls.items(), *((i, url) for i, (url, _) in new.items())], "page_id long, url string")
+    outcomes = spark.createDataFrame([(i, i < 500) for i in urls], "page_id long, bad boolean")
+    found = {r.page_id: r for r in judge_urls(pages, outcomes, []).where("page_id >= 2000").collect()}
+    assert {i: r.verdict for i, r in found.items()} == {i: verdict for i, (_, verdict) in new.items()}
+    assert found[2000].bad_rate > 0.9 and found[2001].bad_rate < 0.1
