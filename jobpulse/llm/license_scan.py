@@ -22,7 +22,7 @@ class Template(NamedTuple):
     key_phrases: tuple[str, ...]
 
 
-#: Sentences by which well-known licences are stated or begin.
+#: Sentences by which well-known licences are stated or begin, then their titles and standard notices.
 TEMPLATES = (
     Template("mit", "released under the mit license", ("mit license",)),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", ("permission is hereby granted free of charge",)),
@@ -35,6 +35,31 @@ TEMPLATES = (
     Template("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     Template("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     Template("cc-by", "licensed under cc by 4 0", ("cc by 4",)),
+    Template("mit", "mit license copyright c", ("mit license copyright",)),
+    Template("mit", "the mit license mit copyright c", ("the mit license mit",)),
+    Template("apache-2", "apache license version 2 0 january 2004", ("apache license version 2",)),
+    Template("gpl-3", "gnu general public license version 3 29 june 2007", ("gnu general public license version 3",)),
+    Template("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version", ("gnu general public license as published by the free software foundation", "either version 3")),
+    Template("gpl-3", "under the terms of the gnu general public license as published by the free software foundation version 3 of the license", ("gnu general public license as published by the free software foundation version 3",)),
+    Template("gpl-3", "under the terms of the gnu general public license version 3 as published by the free software foundation", ("gnu general public license version 3",)),
+    Template("gpl-2", "gnu general public license version 2 june 1991", ("gnu general public license version 2",)),
+    Template("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version", ("gnu general public license as published by the free software foundation", "either version 2")),
+    Template("gpl-2", "under the terms of the gnu general public license as published by the free software foundation version 2 of the license", ("gnu general public license as published by the free software foundation version 2",)),
+    Template("gpl-2", "under the terms of the gnu general public license version 2 as published by the free software foundation", ("gnu general public license version 2",)),
+    Template("lgpl-3", "gnu lesser general public license version 3 29 june 2007", ("gnu lesser general public license version 3",)),
+    Template("lgpl-3", "under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version", ("gnu lesser general public license as published by the free software foundation", "either version 3")),
+    Template("lgpl-3", "under the terms of the gnu lesser general public license as published by the free software foundation version 3 of the license", ("gnu lesser general public license as published by the free software foundation version 3",)),
+    Template("lgpl-3", "under the terms of the gnu lesser general public license version 3 as published by the free software foundation", ("gnu lesser general public license version 3",)),
+    Template("bsd", "bsd 3 clause license", ("bsd 3 clause license",)),
+    Template("bsd", "bsd 2 clause license", ("bsd 2 clause license",)),
+    Template("mpl-2", "mozilla public license version 2 0", ("mozilla public license version 2",)),
+    Template("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial",)),
+    Template("cc-by-nc", "creative commons attribution noncommercial 4 0 international public license", ("creative commons attribution noncommercial",)),
+    Template("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike",)),
+    Template("cc-by-sa", "creative commons attribution sharealike 4 0 international public license", ("creative commons attribution sharealike",)),
+    Template("cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4",)),
+    Template("cc-by", "licensed under a creative commons attribution 3 0 unported license", ("creative commons attribution 3",)),
+    Template("cc-by", "creative commons attribution 4 0 international public license", ("creative commons attribution 4",)),
 )
 
 _FOUND = "array<struct<label:string, first_word:int, score:double, wording:string>>"

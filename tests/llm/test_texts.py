@@ -6,7 +6,7 @@ from jobpulse.llm.decontamination import find_benchmark_passages
 from jobpulse.llm.host_quality import judge_documents, text_facts
 from jobpulse.llm.jaccard_join import keep_one_of_each, least_matches, similar_documents
 from jobpulse.llm.jobs import LICENCE_PHRASES
-from jobpulse.llm.license_scan import find_licences
+from jobpulse.llm.license_scan import find_licences, licence_labels
 from jobpulse.llm.substring_dedup import remove_repeated_passages
 from tests.llm import plain
 from tests.llm.conftest import prose
@@ -84,6 +84,29 @@ def test_a_template_is_found_with_some_words_changed(spark):
     assert found == {1: ["mit"], 2: []}
 
 
+def test_standard_notices_and_titles(spark):
+    notice = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, {}version {} of the License"
+    texts = {
+        notice.format("", "either ", 3) + ", or (at your option) any later version.": "gpl-3",
+        notice.format("", "either ", 2) + ", or (at your option) any later version.": "gpl-2",
+        notice.format("", "", 2) + ".": "gpl-2",
+        notice.format("Lesser ", "either ", 3) + ", or (at your option) any later version.": "lgpl-3",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": "gpl-3",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "gpl-2",
+        "Apache License\nVersion 2.0, January 2004": "apache-2",
+        "Mozilla Public License Version 2.0": "mpl-2",
+        "BSD 3-Clause License": "bsd",
+        "MIT License\n\nCopyright (c) 2020": "mit",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under the Creative Commons Attribution-ShareAlike 3.0 Unported License.": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial 4.0 International Public License": "cc-by-nc",
+        "The GNU General Public License is published by the Free Software Foundation.": "",
+    }
+    docs = spark.createDataFrame([(prose(1, 30) + text + " " + prose(2, 30), label) for text, label in texts.items()], "text string, label string")
+    found = find_licences(docs).select("label", licence_labels().alias("found")).collect()
+    assert [r.found for r in found] == [r.label for r in found]
+
+
 def test_similar_documents(spark, odd_rows, no_docs):
     rows = odd_rows + [(100 + i, prose(7, 200) + prose(100 + i, 8)) for i in range(40)] + [(200 + i, prose(8, 90)) for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
