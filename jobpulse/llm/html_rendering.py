@@ -17,6 +17,9 @@ HIDDEN = frozenset("head script style template noscript title meta link iframe o
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Elements that can stand in the head.  Anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+
 #: Elements that begin on a new line.
 BLOCK = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table ul".split())
 
@@ -65,7 +68,13 @@ class _TreeBuilder(HTMLParser):
                 # Go on, as a cell and its row may both be open.
                 del self.open[depth:]
 
+    def _end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCK and any(node.tag == "p" for node in self.open[-8:]):
             self._close({"p"}, {"table", "td", "th", "button", "object"})
         if tag in IMPLIED_END:
@@ -89,6 +98,8 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         self.open[-1].children.append(data)
 
 

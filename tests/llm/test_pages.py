@@ -14,6 +14,12 @@ def test_layout_with_implied_end_tags():
     assert render(html) == "Head & line\n\none\n\ntwo\nthree\n\nName    Value\na       1\nlonger  2\n\n- x\n- y\n  1. z\n\nend\n\n a\n  b"
 
 
+def test_a_head_without_end_tag_ends_at_the_first_content():
+    assert render("<head><title>T</title><p>Hello") == "Hello"
+    assert render("<html><head>\n<meta charset=utf-8><style>p {}</style>\n Hello <b>you</b>") == "Hello you"
+    assert render("<head><noscript><p>no</p></noscript><script>no</script><title>no</title></head>yes") == "yes"
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 10
     pages = [(1, None, "old"), (2, "", "old"), (3, "<b", "old"), (4, deep, "old"), (5, "<td>cell</table>&nbsp;x", "old")]
