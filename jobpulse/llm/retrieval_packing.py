@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobpulse.llm.subject_groups import group_by_subject
 from jobpulse.llm.tokens import encoder
 from jobpulse.llm.words import blocks
 
@@ -22,8 +23,9 @@ _PIECES = "doc_id long, start long, token_ids binary, doc_tokens long, sequence_
 def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048) -> DataFrame:
     """Cut the documents' tokens into pieces and fill windows of ``window`` tokens with them.
 
-    Every document gets ``end_id`` after its last token.  Each task indexes its
-    documents shard by shard for BM25 retrieval.  A window begins with a seed
+    Every document gets ``end_id`` after its last token.  Documents on the same
+    subject are first brought together from the whole corpus.  Each task indexes
+    its documents shard by shard for BM25 retrieval.  A window begins with a seed
     document; the seed's best unused neighbours follow until the window is full.
     What doesn't fit of the last neighbour is the next window's seed, so only the
     last window of a task is left open.  That one is cut into sequences whose
@@ -36,7 +38,7 @@ def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int = 1, windo
     repeat a document are packed like others.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(_pack(tokenizer, end_id, window), _PIECES)
+    return group_by_subject(rows, SHARD_BYTES).mapInArrow(_pack(tokenizer, end_id, window), _PIECES)
 
 
 def _pack(tokenizer: str, end_id: int, window: int):

@@ -57,6 +57,14 @@ def test_neighbours_share_a_window(spark):
     assert sum(a != b for a, b in zip(order, order[1:])) < 8
 
 
+def test_neighbours_from_all_partitions_share_a_window(spark):
+    subjects = ["stars planets orbit telescope", "flour butter oven dough", "striker goal referee penalty"]
+    docs = spark.range(0, 30, 1, 10).select(F.col("id").alias("doc_id"), F.element_at(F.array(*[F.lit(" ".join([s] * 3)) for s in subjects]), (F.col("id") % 3 + 1).cast("int")).alias("text"))
+    pieces = pack_with_neighbours(docs, tokenizer_file(), window=128)
+    order = [p.doc_id % 3 for p in pieces.orderBy("sequence_id", "offset").collect() if p.start == 0]
+    assert len(order) == 30 and sum(a != b for a, b in zip(order, order[1:])) < 8
+
+
 def test_token_shards_give_back_all_documents(spark, odd_docs, ids, scratch_dir, no_docs):
     path = os.path.join(scratch_dir, "shards")
     write_token_shards(odd_docs, path, tokenizer_file())
