@@ -13,6 +13,7 @@ from jobpulse.llm.html_rendering import render_pages
 from jobpulse.llm.jaccard_join import similar_documents
 from jobpulse.llm.katz_backoff import score_texts
 from jobpulse.llm.license_scan import TEMPLATES, Template, find_licences, licence_labels
+from jobpulse.llm.projection_forest import nearest_neighbours
 from jobpulse.llm.retrieval_packing import pack_with_neighbours
 from jobpulse.llm.storage import shared_folder, store
 from jobpulse.llm.substring_dedup import remove_repeated_passages
@@ -136,3 +137,9 @@ def language_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
     scores = score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    rows = read_table(spark, tables, "embeddings")
+    return nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), "vec_id", "embedding")
