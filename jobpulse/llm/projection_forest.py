@@ -146,10 +146,8 @@ def nearest_neighbours(
     filed = store(found.withColumn("leaf", F.explode(_leaves_of(forest)("vector"))), "filed-vectors")
     cells = _cells(filed)
     usable = _usable(queries, column).where(F.size(column) == length)
-    asked = store(
-        usable.groupBy(F.col(column).alias("vector")).agg(F.min(id_column).alias("first_id")).withColumn("query", F.monotonically_increasing_id()),
-        "query-vectors",
-    )
+    asked = usable.select(F.col(column).alias("vector")).distinct().withColumn("query", F.monotonically_increasing_id())
+    asked = store(asked, "query-vectors")
     visits = _visits(asked, forest, sample[: max(total // 10, 1)], k + 1, reach)
     visits = visits.join(F.broadcast(cells), "leaf").withColumn("cell", F.explode(F.sequence("first_cell", F.expr("first_cell + cells - 1"))))
     nobody = F.array().cast(filed.schema["ids"].dataType)
@@ -209,7 +207,7 @@ def _visits(asked: DataFrame, forest: Forest, sample: np.ndarray, k: int, reach:
     number of dimensions nearer on average; ``reach`` scales the square of that.
     """
     squares, dimensions = (sample**2).sum(axis=1), sample.shape[1]
-    planes, offsets = np.array(forest.planes).reshape(-1, dimensions), np.array(forest.offsets)
+    planes, offsets = np.array(forest.planes).reshape(len(forest.planes), dimensions), np.array(forest.offsets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

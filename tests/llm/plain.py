@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 from math import log10
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,3 +104,28 @@ def unigram_scores(rows: list[tuple[int, str | None]]) -> dict[int, tuple[bool,
     total, distinct = sum(counts.values()), len(counts)
     score = lambda own: sum(log10((counts[t] + 0.1) / (total + 0.1 * (distinct + 1))) for t in own)
     return {i: (held[i], len(own), sum(counts[t] > 0 for t in own), total, score(own)) for i, own in tokens.items()}
+
+
+def trie(turns: list[tuple], more: Iterable[int] = ()) -> dict[tuple[int, int], tuple]:
+    """Nodes of the conversation trie by smallest member and depth, in the order of the operator's columns."""
+    conversations: dict[int, list] = {conv: [] for conv in more}
+    for conv, turn, role, text in turns:
+        if conv is not None:
+            conversations.setdefault(conv, []).append((turn is not None, turn or 0, role or "", text or ""))
+    said = {conv: tuple(turn[2:] for turn in sorted(rows)) for conv, rows in conversations.items()}
+    members: dict[tuple, list[int]] = {}
+    for conv in sorted(said):
+        for depth in range(len(said[conv]) + 1):
+            members.setdefault(said[conv][:depth], []).append(conv)
+    children = Counter(node[:-1] for node in members if node)
+    leaves, saved = Counter(), Counter()
+    for node, convs in members.items():
+        words = len(re.findall(r"[^\x20\x09-\x0D]+", node[-1][1])) if node else 0
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += node not in children
+            saved[node[:depth]] += (len(convs) - 1) * words
+    digests = {node: hashlib.sha256(",".join(str(c) for c in convs if said[c] == node).encode()).hexdigest() for node, convs in members.items()}
+    return {
+        (convs[0], len(node)): (members[node[:-1]][0] if node else None, len(convs), children[node], leaves[node], saved[node], digests[node])
+        for node, convs in members.items()
+    }
