@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A JSON number in the literal form allowed by RFC 8259.
@@ -24,30 +24,52 @@ def utf8_text(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
+# A string, or a bracketed value that holds no further brackets and follows a key, comma or bracket.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_INNERMOST = rf"({_STRING})|([:,\[]\s*)[{{\[](?:{_STRING}|[^\"{{}}\[\]])*+[}}\]]"
+
+# Nested values are looked into no deeper than this for a number's spelling.
+_MOST_LEVELS = 30
+
+
 def _exact_text(raw: Column, parsed: Column, key: str) -> Column:
     """Parsed string field, with a re-printed number replaced by its literal.
 
-    Nested objects may hold the key too; the literal is the one of equal value.
+    Nested objects may hold the key too.  If they spell an equal number in
+    another way, they are taken out first.
     """
-    pattern = '"' + key + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]"
-    literals = F.regexp_extract_all(raw, F.lit(pattern), F.lit(1))
-    equal = F.filter(literals, lambda x: x.try_cast("double") == parsed.try_cast("double"))
-    reprinted = parsed.rlike(r"^-?[0-9][0-9]*[.eE]")
-    return F.when(reprinted, F.coalesce(F.get(equal, F.lit(0)), parsed)).otherwise(parsed)
+    pattern = F.lit('"' + key + r'"\s*:\s*(' + _NUMBER + r")\s*[,}\]]")
+
+    def equal(text: Column) -> Column:
+        literals = F.regexp_extract_all(text, pattern, F.lit(1))
+        return F.array_distinct(F.filter(literals, lambda x: x.try_cast("double") == parsed.try_cast("double")))
+
+    flat = F.aggregate(F.sequence(F.lit(1), F.lit(_MOST_LEVELS)), raw, lambda text, _: F.regexp_replace(text, _INNERMOST, "$1$2"))
+    found = F.when(F.size(equal(raw)) > 1, F.element_at(equal(flat), -1)).otherwise(F.get(equal(raw), F.lit(0)))
+    reprinted = parsed.rlike(r"^-?[0-9]+[.eE]|^0\z")
+    return F.when(reprinted, F.coalesce(found, parsed)).otherwise(parsed)
 
 
 def parse_strictly(raw: Column, ddl: str) -> Column:
-    """The JSON text within an array, as an array of structs.
+    """The JSON text and an end mark within an array, as an array of structs.
 
     ``from_json`` gives a struct for text that is cut off or goes on behind the
-    object.  Within an array, both make the whole array invalid.
+    object.  Within an array, either makes the whole array invalid or keeps the
+    end mark from being its second element.
     """
-    return F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"array<struct<{ddl}>>", {"allowSingleQuotes": "false"})
+    marked = F.concat(F.lit("["), raw, F.lit(',{"_end":true}]'))
+    return F.from_json(marked, f"array<struct<{ddl}, _end: boolean>>", {"allowSingleQuotes": "false"})
 
 
 def is_one_object(raw: Column, parsed: Column) -> Column:
     """Whether the text is one valid JSON object and nothing else, given what ``parse_strictly`` made of it."""
-    return F.coalesce(raw.rlike(r"^\s*\{") & (F.size(parsed) == 1), F.lit(False))
+    ended = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))["_end"]
+    return F.coalesce(raw.rlike(r"^\s*\{") & ended, F.lit(False))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read variants of objects that repeat a key; the last value counts, as in ``from_json``."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_text_or_number(raw: Column, parsed: Column, key: str) -> Column:
@@ -75,6 +97,7 @@ def with_json_fields(
     so every field reads that one parsed struct instead of parsing again inside
     each conditional branch.
     """
+    accept_repeated_keys(df.sparkSession)
     ddl = ", ".join(f"`{name}`: {dtype}" for name, dtype in fields)
     staged = df.withColumns(
         {

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpulse.functions.json_fields import is_one_object, parse_strictly, with_json_fields
+from jobpulse.functions.json_fields import accept_repeated_keys, is_one_object, parse_strictly, with_json_fields
 from jobpulse.functions.time import epoch_ms_to_iso
 from jobpulse.schemas import AD_FIELDS
 from jobpulse.settings import CHUNK_SIZE, CRAWL_TOTAL, LOCAL_ZONE, PAGE_LIMIT
@@ -123,6 +123,7 @@ def explode_listing_pages(pages: DataFrame, total: int = CRAWL_TOTAL, limit: int
     another sort, and ``literals`` (see ``decimals_as_written``) so text fields
     can keep decimals as written.
     """
+    accept_repeated_keys(pages.sparkSession)
     chosen = selected_pages_with_body(pages, total, limit)
     ads = F.from_json(F.col("body"), "ads array<string>").getField("ads")
     # Spark gives a string element's content without quotes; pages holding an
