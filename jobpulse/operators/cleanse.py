@@ -6,6 +6,8 @@ streaming frames; none of them shuffles.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,14 +119,15 @@ def replay_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def no_field_found(columns: tuple[str, ...]) -> Column:
+    """Whether all ``columns`` are null."""
+    return reduce(lambda found, name: found & F.col(name).isNull(), columns, F.lit(True))
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages that decode to no posting at all: every parsed field is null."""
     decoded = with_decoded(messages, PARSED_FIELDS)
-    all_null = None
-    for name in PARSED_COLUMNS:
-        cond = F.col(name).isNull()
-        all_null = cond if all_null is None else all_null & cond
-    return decoded.where(all_null).select(
+    return decoded.where(no_field_found(PARSED_COLUMNS)).select(
         "topic_partition",
         "msg_offset",
         "msg_timestamp",

@@ -168,6 +168,14 @@ def _folder_batch_writer(path: str):
     return write
 
 
+def append_batch(messages: DataFrame, topic: Topic, batch_id: int) -> None:
+    """Append one micro-batch of ``(msg_key, msg_value)`` rows; a folder topic takes each ``batch_id`` once."""
+    if topic.is_kafka:
+        publish_messages(messages, topic)
+    else:
+        _folder_batch_writer(topic.path)(messages, batch_id)
+
+
 def topic_stream_writer(messages: DataFrame, topic: Topic, checkpoint: str) -> DataStreamWriter:
     """A stream writer appending ``(msg_key, msg_value)`` rows to the topic.
 
