@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.llm.subject_groups import group_by_subject
+from jobpulse.llm.storage import store
+from jobpulse.llm.subject_groups import group_by_subject, telling_words
 from jobpulse.llm.tokens import encoder
-from jobpulse.llm.words import blocks
+from jobpulse.llm.words import blocks, mixed, text_bytes
 
-#: Bytes of text that one shard of the retrieval index covers.
+#: Bytes of token ids that one shard of the retrieval index covers.
 SHARD_BYTES = 8_000_000
 
+_ENCODED = "doc_id long, token_ids binary, words array<long>, size long"
 _PIECES = "doc_id long, start long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -38,20 +41,35 @@ def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int = 1, windo
     repeat a document are packed like others.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return group_by_subject(rows, SHARD_BYTES).mapInArrow(_pack(tokenizer, end_id, window), _PIECES)
+    encoded = store(rows.mapInArrow(_encode(tokenizer, end_id), _ENCODED), "encoded")
+    return group_by_subject(encoded, "words", "size", SHARD_BYTES).drop("words").mapInArrow(_pack(tokenizer, window), _PIECES)
 
 
-def _pack(tokenizer: str, end_id: int, window: int):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _Windows(window, TaskContext.get().partitionId() << 36)
-        for block in blocks(_merged(batches), most=SHARD_BYTES):
+def _encode(tokenizer: str, end_id: int):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
             encoded = encoder(tokenizer).encode(block["text"])
-            n = block.num_rows
             ids = np.insert(encoded.ids, encoded.offsets[1:], end_id).astype("<u4")
-            offsets = encoded.offsets + np.arange(n + 1)
-            index = Bm25Index(encoded.words, encoded.word_offsets)
+            ends = pa.py_buffer((4 * (encoded.offsets + np.arange(block.num_rows + 1))).astype(np.int64))
+            token_ids = pa.Array.from_buffers(pa.large_binary(), block.num_rows, [None, ends, pa.py_buffer(ids)]).cast(pa.binary())
+            words = telling_words(encoded.words, encoded.word_offsets, encoded.hashes)
+            # A row takes some room even without text.
+            size = pa.array(4 * np.diff(encoded.offsets) + 64, pa.int64())
+            yield pa.RecordBatch.from_arrays([block["doc_id"], token_ids, words, size], ["doc_id", "token_ids", "words", "size"])
+
+    return encode
+
+
+def _pack(tokenizer: str, window: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = _Windows(window, TaskContext.get().partitionId() << 36)
+        begins_word = encoder(tokenizer).begins_word
+        for block in blocks(_merged(batches), "token_ids", SHARD_BYTES):
+            data, offsets = text_bytes(block["token_ids"])
+            ids, offsets = data.view("<u4"), offsets // 4
+            index = Bm25Index(*_token_words(ids, offsets, begins_word))
             doc_ids = block["doc_id"].to_pylist()
-            documents = [(doc_ids[d], ids[offsets[d] : offsets[d + 1]]) for d in range(n)]
+            documents = [(doc_ids[d], ids[offsets[d] : offsets[d + 1]]) for d in range(block.num_rows)]
             for d, start, length in fill(np.diff(offsets).tolist(), index, window, windows.used):
                 windows.add(*documents[d], start, length)
             yield windows.batch()
@@ -61,6 +79,17 @@ def _pack(tokenizer: str, end_id: int, window: int):
     return pack
 
 
+def _token_words(ids: np.ndarray, offsets: np.ndarray, begins_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the words that the tokens spell, and where those of each document begin."""
+    begins = begins_word[ids]
+    begins[offsets[:-1]] = True
+    begins = np.flatnonzero(begins)
+    # Tokens count by their place in the word.
+    place = np.arange(len(ids)) - np.repeat(begins, np.diff(np.append(begins, len(ids))))
+    hashes = np.add.reduceat(mixed(ids.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32))), begins) if len(ids) else begins
+    return pd.factorize(hashes)[0], np.searchsorted(begins, offsets)
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join small batches, so a shard isn't cut off where a batch happens to end."""
     held: list[pa.RecordBatch] = []

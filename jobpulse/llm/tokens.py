@@ -6,6 +6,7 @@ import os
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -17,13 +18,14 @@ _GROUP = 256
 class Encoded(NamedTuple):
     """Token ids and word numbers of all texts end to end, and where each text's begin.
 
-    Equal words of one call have the same number.
+    Equal words of one call have the same number, at which ``hashes`` has their hash.
     """
 
     ids: np.ndarray
     offsets: np.ndarray
     words: np.ndarray
     word_offsets: np.ndarray
+    hashes: np.ndarray
 
 
 class WordEncoder:
@@ -32,8 +34,8 @@ class WordEncoder:
     Byte-level BPE never joins a character to white space that follows it, so a
     text may be cut before each space or line feed that follows something else.
     ``encode`` gives what the tokenizer gives for the whole text.  Ids of words
-    seen before come from a table of at most about ``most_words`` words, which
-    starts anew when it is full.
+    seen before come from a table of about ``most_words`` words.  When it is
+    full, only those stay that were met again since they were learnt.
     """
 
     def __init__(self, path: str, most_words: int = 2_000_000):
@@ -44,11 +46,10 @@ class WordEncoder:
         # In this vocabulary's alphabet a space is written Ġ and a line feed Ċ.
         self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins_word[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
-        self._forget()
-
-    def _forget(self) -> None:
+        self.rows = HashRows(2 * most_words)
         self.hashes = np.empty(0, np.uint64)
         self.begin, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.met_again = np.empty(0, bool)
         self.ids = np.empty(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -56,35 +57,121 @@ class WordEncoder:
         data, offsets = text_bytes(texts)
         starts = _cuts(data, offsets)
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        words, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > self.most_words:
-            self._forget()
-        unknown = ~np.isin(words, self.hashes, assume_unique=True)
-        new = first[unknown]
-        if len(new):
-            self._learn(words[unknown], [data[a:b].tobytes().decode() for a, b in zip(starts[new], ends[new], strict=True)])
-        row = np.searchsorted(self.hashes, words)
+        which, words = pd.factorize(word_hashes(data, starts, ends), sort=False)
+        row = self.rows.find(words)
+        self.met_again[row[row >= 0]] = True
+        if (row < 0).any():
+            if len(self.hashes) and len(self.hashes) + np.count_nonzero(row < 0) > self.most_words:
+                self._forget()
+                row = self.rows.find(words)
+            first = np.empty(len(words), np.int64)
+            first[which[::-1]] = np.arange(len(which))[::-1]
+            new = np.flatnonzero(row < 0)
+            row[new] = self._learn(words[new], data, starts[first[new]], ends[first[new]])
         begin, size = self.begin[row][which], self.size[row][which]
         after = np.cumsum(size)
-        ids = self.ids[np.arange(int(size.sum())) + np.repeat(begin - after + size, size)]
+        ids = self.ids[spans(begin, size)]
         word_offsets = np.searchsorted(starts, offsets)
-        return Encoded(ids, np.append(0, after)[word_offsets], which, word_offsets)
+        return Encoded(ids, np.append(0, after)[word_offsets], which, word_offsets, words)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        plain = np.array([w[0] in " \n" and len(w) > 1 and not w[1].isspace() and not w[-1].isspace() and " " not in w[1:] and "\n" not in w[1:] for w in words])
+    def _forget(self) -> None:
+        """Keep the words that were met again, if they leave half of the table free."""
+        kept = np.flatnonzero(self.met_again)
+        if len(kept) > self.most_words / 2:
+            kept = kept[:0]
+        size = self.size[kept]
+        self.ids = self.ids[spans(self.begin[kept], size)]
+        self.hashes, self.begin, self.size = self.hashes[kept], np.cumsum(size) - size, size
+        self.met_again = np.zeros(len(kept), bool)
+        self.rows = HashRows(2 * self.most_words)
+        self.rows.add(self.hashes)
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Add words to the table; returns their rows."""
+        plain = _is_plain(data, starts, ends)
         kinds = np.flatnonzero(plain), np.flatnonzero(~plain)
-        together = ["".join(words[i] for i in kinds[0][at : at + _GROUP]) for at in range(0, len(kinds[0]), _GROUP)]
-        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(together, add_special_tokens=False)]
-        alone = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([words[i] for i in kinds[1]], add_special_tokens=False)]
+        groups = [kinds[0][at : at + _GROUP] for at in range(0, len(kinds[0]), _GROUP)]
+        together = [data[spans(starts[group], ends[group] - starts[group])].tobytes().decode() for group in groups]
+        alone = [data[starts[i] : ends[i]].tobytes().decode() for i in kinds[1]]
+        ids, ids_alone = ([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] for texts in (together, alone))
         flat = np.concatenate([np.empty(0, np.uint32), *ids])
         begin = np.flatnonzero(self.begins_word[flat])
-        sizes = np.concatenate([np.diff(np.append(begin, len(flat))), np.array([len(x) for x in alone], np.int64)])
-        begin = np.cumsum(sizes) - sizes + len(self.ids)
-        self.ids = np.concatenate([self.ids, flat, *alone])
-        hashes = np.concatenate([self.hashes, hashes[np.concatenate(kinds)]])
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.begin, self.size = np.concatenate([self.begin, begin])[order], np.concatenate([self.size, sizes])[order]
+        size = np.concatenate([np.diff(np.append(begin, len(flat))), np.array([len(x) for x in ids_alone], np.int64)])
+        begin = np.cumsum(size) - size + len(self.ids)
+        self.ids = np.concatenate([self.ids, flat, *ids_alone])
+        learnt = np.concatenate(kinds)
+        row = np.empty(len(hashes), np.int64)
+        row[learnt] = len(self.hashes) + np.arange(len(hashes))
+        self.hashes = np.append(self.hashes, hashes[learnt])
+        self.begin, self.size = np.append(self.begin, begin), np.append(self.size, size)
+        self.met_again = np.append(self.met_again, np.zeros(len(hashes), bool))
+        self.rows.add(hashes[learnt])
+        return row
+
+
+class HashRows:
+    """Numbers hashes in the order in which they were added, for many at once.
+
+    A hash lies in the first free slot from the one that its last bits name.
+    """
+
+    def __init__(self, slots: int):
+        self._grow(slots)
+        self.count = 0
+
+    def _grow(self, slots: int) -> None:
+        self.last = np.uint64((1 << max(int(slots - 1).bit_length(), 4)) - 1)
+        self.keys, self.values = np.zeros(int(self.last) + 1, np.uint64), np.full(int(self.last) + 1, -1, np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each hash, or -1."""
+        found, slot, todo = np.full(len(hashes), -1, np.int64), hashes & self.last, np.arange(len(hashes))
+        while len(todo):
+            at = slot[todo]
+            value, same = self.values[at], self.keys[at] == hashes[todo]
+            hit = same & (value >= 0)
+            found[todo[hit]] = value[hit]
+            todo = todo[(value >= 0) & ~same]
+            slot[todo] = (slot[todo] + np.uint64(1)) & self.last
+        return found
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Number hashes that are new and differ."""
+        if 2 * (self.count + len(hashes)) > len(self.keys):
+            keys, values = self.keys[self.values >= 0], self.values[self.values >= 0]
+            self._grow(4 * (self.count + len(hashes)))
+            self._place(keys, values)
+        self._place(hashes, self.count + np.arange(len(hashes), dtype=np.int32))
+        self.count += len(hashes)
+
+    def _place(self, hashes: np.ndarray, values: np.ndarray) -> None:
+        slot, todo = hashes & self.last, np.arange(len(hashes))
+        while len(todo):
+            free = self.values[slot[todo]] < 0
+            # Of several that want one slot, the last gets it, and the others look further.
+            wanted = todo[free]
+            self.values[slot[wanted]] = values[wanted]
+            self.keys[slot[wanted]] = hashes[wanted]
+            todo = todo[self.values[slot[todo]] != values[todo]]
+            slot[todo] = (slot[todo] + np.uint64(1)) & self.last
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the spans that begin at ``starts``, one span after the other."""
+    after = np.cumsum(lengths)
+    return np.arange(int(lengths.sum())) + np.repeat(starts - after + lengths, lengths)
+
+
+#: Bytes of white space, and those with which white space beyond ASCII begins.
+_MAYBE_SPACE = np.isin(np.arange(256), [*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+
+
+def _is_plain(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each word is a space or line feed and then surely no more white space."""
+    inner = ends - starts - 1
+    odd = np.append(0, np.cumsum(_MAYBE_SPACE[data[spans(starts + 1, inner)]]))
+    after = np.cumsum(inner)
+    return np.isin(data[starts], [10, 32]) & (inner > 0) & (odd[after] == odd[after - inner])
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

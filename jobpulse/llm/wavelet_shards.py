@@ -36,12 +36,12 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
-        values = values.astype(np.uint32)
         bits = max(1, int(values.max()).bit_length()) if len(values) else 1
+        values = values.astype(_narrow(bits))
         steps = len(values) // RANK_STEP + 1
         planes, ranks, zeros = np.zeros((bits, steps * RANK_STEP // 8), np.uint8), np.zeros((bits, steps), np.uint32), []
         for level in range(bits):
-            ones = (values >> np.uint32(bits - 1 - level)) & np.uint32(1) == 1
+            ones = values & values.dtype.type(1 << (bits - 1 - level)) != 0
             packed = np.packbits(ones)
             planes[level, : len(packed)] = packed
             counts = np.bitwise_count(planes[level].reshape(steps, -1).view(np.uint64)).sum(1, dtype=np.uint32)
@@ -97,16 +97,21 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """The whole sequence."""
-        below = np.zeros(self.n, np.uint32)
+        kind = _narrow(len(self.zeros))
+        below = np.zeros(self.n, kind)
         for level in range(len(self.zeros) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level])[: self.n].view(bool)
-            values = np.empty(self.n, np.uint32)
+            values = np.empty(self.n, kind)
             values[~ones] = below[: self.zeros[level]]
-            values[ones] = below[self.zeros[level] :] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            values[ones] = below[self.zeros[level] :] | kind(1 << (len(self.zeros) - 1 - level))
             below = values
         return below
 
 
+def _narrow(bits: int) -> type[np.unsignedinteger]:
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
     """Encode whole texts and write them to the new folder ``path`` in ascending order of ``doc_id``.
 

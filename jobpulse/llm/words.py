@@ -66,7 +66,8 @@ def _lengths(texts: pa.Array) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes end to end, and where each begins; null counts as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    binary = pa.types.is_binary(texts.type)
+    texts = texts.cast(pa.large_binary() if binary else pa.large_string()).fill_null(b"" if binary else "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     if not len(texts) or data is None or offsets[-1] == offsets[0]:
