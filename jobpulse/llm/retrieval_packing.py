@@ -17,7 +17,7 @@ from jobpulse.llm.tokens import encoder
 from jobpulse.llm.words import blocks, mixed, text_bytes
 
 #: Bytes of token ids that one shard of the retrieval index covers.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
 
 _ENCODED = "doc_id long, token_ids binary, words array<long>, size long"
 _PIECES = "doc_id long, start long, token_ids binary, doc_tokens long, sequence_id long, offset long"
@@ -42,31 +42,38 @@ def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int = 1, windo
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     encoded = store(rows.mapInArrow(_encode(tokenizer, end_id), _ENCODED), "encoded")
-    return group_by_subject(encoded, "words", "size", SHARD_BYTES).drop("words").mapInArrow(_pack(tokenizer, window), _PIECES)
+    return group_by_subject(encoded, "words", "size", SHARD_BYTES).drop("words").mapInArrow(_pack(tokenizer, end_id, window), _PIECES)
 
 
 def _encode(tokenizer: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             encoded = encoder(tokenizer).encode(block["text"])
-            ids = np.insert(encoded.ids, encoded.offsets[1:], end_id).astype("<u4")
-            ends = pa.py_buffer((4 * (encoded.offsets + np.arange(block.num_rows + 1))).astype(np.int64))
+            kind = _kind(encoder(tokenizer).begins_word, end_id)
+            ids = np.insert(encoded.ids, encoded.offsets[1:], end_id).astype(kind)
+            ends = pa.py_buffer((kind.itemsize * (encoded.offsets + np.arange(block.num_rows + 1))).astype(np.int64))
             token_ids = pa.Array.from_buffers(pa.large_binary(), block.num_rows, [None, ends, pa.py_buffer(ids)]).cast(pa.binary())
             words = telling_words(encoded.words, encoded.word_offsets, encoded.hashes)
             # A row takes some room even without text.
-            size = pa.array(4 * np.diff(encoded.offsets) + 64, pa.int64())
+            size = pa.array(kind.itemsize * np.diff(encoded.offsets) + 64, pa.int64())
             yield pa.RecordBatch.from_arrays([block["doc_id"], token_ids, words, size], ["doc_id", "token_ids", "words", "size"])
 
     return encode
 
 
-def _pack(tokenizer: str, window: int):
+def _kind(vocabulary: np.ndarray, end_id: int) -> np.dtype:
+    """The narrowest type that holds all ids."""
+    return np.dtype("<u2" if max(len(vocabulary) - 1, end_id) < 2**16 else "<u4")
+
+
+def _pack(tokenizer: str, end_id: int, window: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(window, TaskContext.get().partitionId() << 36)
         begins_word = encoder(tokenizer).begins_word
+        kind = _kind(begins_word, end_id)
         for block in blocks(_merged(batches), "token_ids", SHARD_BYTES):
             data, offsets = text_bytes(block["token_ids"])
-            ids, offsets = data.view("<u4"), offsets // 4
+            ids, offsets = data.view(kind), offsets // kind.itemsize
             index = Bm25Index(*_token_words(ids, offsets, begins_word))
             doc_ids = block["doc_id"].to_pylist()
             documents = [(doc_ids[d], ids[offsets[d] : offsets[d + 1]]) for d in range(block.num_rows)]
@@ -185,7 +192,7 @@ class _Windows:
     def _emit(self, pieces: list[tuple]) -> None:
         offset = 0
         for doc_id, start, ids, total in pieces:
-            self.rows.append((doc_id, start, ids.tobytes(), total, self.next_id, offset))
+            self.rows.append((doc_id, start, ids.astype("<u4").tobytes(), total, self.next_id, offset))
             offset += len(ids)
         self.next_id += 1
 

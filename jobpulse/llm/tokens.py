@@ -47,8 +47,7 @@ class WordEncoder:
         self.begins_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins_word[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
         self.rows = HashRows(2 * most_words)
-        self.hashes = np.empty(0, np.uint64)
-        self.begin, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.begin, self.size = np.empty(0, np.int32), np.empty(0, np.int32)
         self.met_again = np.empty(0, bool)
         self.ids = np.empty(0, np.uint32)
 
@@ -61,7 +60,7 @@ class WordEncoder:
         row = self.rows.find(words)
         self.met_again[row[row >= 0]] = True
         if (row < 0).any():
-            if len(self.hashes) and len(self.hashes) + np.count_nonzero(row < 0) > self.most_words:
+            if len(self.size) and len(self.size) + np.count_nonzero(row < 0) > self.most_words:
                 self._forget()
                 row = self.rows.find(words)
             first = np.empty(len(words), np.int64)
@@ -79,12 +78,12 @@ class WordEncoder:
         kept = np.flatnonzero(self.met_again)
         if len(kept) > self.most_words / 2:
             kept = kept[:0]
-        size = self.size[kept]
+        size, hashes = self.size[kept], self.rows.hashes[kept]
         self.ids = self.ids[spans(self.begin[kept], size)]
-        self.hashes, self.begin, self.size = self.hashes[kept], np.cumsum(size) - size, size
+        self.begin, self.size = (np.cumsum(size) - size).astype(np.int32), size
         self.met_again = np.zeros(len(kept), bool)
         self.rows = HashRows(2 * self.most_words)
-        self.rows.add(self.hashes)
+        self.rows.add(hashes)
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Add words to the table; returns their rows."""
@@ -101,9 +100,9 @@ class WordEncoder:
         self.ids = np.concatenate([self.ids, flat, *ids_alone])
         learnt = np.concatenate(kinds)
         row = np.empty(len(hashes), np.int64)
-        row[learnt] = len(self.hashes) + np.arange(len(hashes))
-        self.hashes = np.append(self.hashes, hashes[learnt])
-        self.begin, self.size = np.append(self.begin, begin), np.append(self.size, size)
+        row[learnt] = len(self.size) + np.arange(len(hashes))
+        self.begin = np.append(self.begin, begin.astype(np.int32))
+        self.size = np.append(self.size, size.astype(np.int32))
         self.met_again = np.append(self.met_again, np.zeros(len(hashes), bool))
         self.rows.add(hashes[learnt])
         return row
@@ -116,43 +115,39 @@ class HashRows:
     """
 
     def __init__(self, slots: int):
-        self._grow(slots)
-        self.count = 0
+        self.hashes = np.empty(0, np.uint64)
+        self._make_room(slots)
 
-    def _grow(self, slots: int) -> None:
-        self.last = np.uint64((1 << max(int(slots - 1).bit_length(), 4)) - 1)
-        self.keys, self.values = np.zeros(int(self.last) + 1, np.uint64), np.full(int(self.last) + 1, -1, np.int32)
+    def _make_room(self, slots: int) -> None:
+        size = 1 << max(int(slots - 1).bit_length(), 4)
+        self.last, self.slots = np.uint64(size - 1), np.full(size, -1, np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each hash, or -1."""
         found, slot, todo = np.full(len(hashes), -1, np.int64), hashes & self.last, np.arange(len(hashes))
         while len(todo):
-            at = slot[todo]
-            value, same = self.values[at], self.keys[at] == hashes[todo]
-            hit = same & (value >= 0)
-            found[todo[hit]] = value[hit]
-            todo = todo[(value >= 0) & ~same]
+            number = self.slots[slot[todo]]
+            todo, number = todo[number >= 0], number[number >= 0]
+            same = self.hashes[number] == hashes[todo]
+            found[todo[same]] = number[same]
+            todo = todo[~same]
             slot[todo] = (slot[todo] + np.uint64(1)) & self.last
         return found
 
     def add(self, hashes: np.ndarray) -> None:
         """Number hashes that are new and differ."""
-        if 2 * (self.count + len(hashes)) > len(self.keys):
-            keys, values = self.keys[self.values >= 0], self.values[self.values >= 0]
-            self._grow(4 * (self.count + len(hashes)))
-            self._place(keys, values)
-        self._place(hashes, self.count + np.arange(len(hashes), dtype=np.int32))
-        self.count += len(hashes)
-
-    def _place(self, hashes: np.ndarray, values: np.ndarray) -> None:
-        slot, todo = hashes & self.last, np.arange(len(hashes))
+        first = len(self.hashes)
+        self.hashes = np.append(self.hashes, hashes)
+        if 2 * len(self.hashes) > len(self.slots):
+            self._make_room(4 * len(self.hashes))
+            first = 0
+        numbers = np.arange(first, len(self.hashes), dtype=np.int32)
+        slot, todo = self.hashes[first:] & self.last, np.arange(len(numbers))
         while len(todo):
-            free = self.values[slot[todo]] < 0
-            # Of several that want one slot, the last gets it, and the others look further.
-            wanted = todo[free]
-            self.values[slot[wanted]] = values[wanted]
-            self.keys[slot[wanted]] = hashes[wanted]
-            todo = todo[self.values[slot[todo]] != values[todo]]
+            # Of several that want one free slot, the last gets it, and the others look further.
+            free = todo[self.slots[slot[todo]] < 0]
+            self.slots[slot[free]] = numbers[free]
+            todo = todo[self.slots[slot[todo]] != numbers[todo]]
             slot[todo] = (slot[todo] + np.uint64(1)) & self.last
 
 

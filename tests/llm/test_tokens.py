@@ -13,7 +13,8 @@ from jobpulse.llm import katz_backoff
 from jobpulse.llm.jobs import tokenizer_file
 from jobpulse.llm.katz_backoff import fit, ngram_keys, score_ngrams, score_texts
 from jobpulse.llm.retrieval_packing import pack_with_neighbours
-from jobpulse.llm.tokens import WordEncoder
+from jobpulse.llm.subject_groups import group_by_subject
+from jobpulse.llm.tokens import HashRows, WordEncoder
 from jobpulse.llm.wavelet_shards import WaveletMatrix, open_shard, read_token_shards, write_token_shards
 from jobpulse.llm.words import split_words
 from tests.llm import plain
@@ -138,3 +139,24 @@ def test_context_helps_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     scores = score_texts(docs.where("doc_id % 10 = 0"), docs.where("doc_id % 10 != 0"))
     assert scores.where("score > base_score").count() > 0.9 * scores.count()
+
+
+def test_hashes_keep_their_numbers():
+    random = np.random.default_rng(2)
+    rows, expected = HashRows(16), {}
+    for _ in range(6):
+        # Few last bits, so that many hashes want the same slot.
+        new = [int(h) for h in np.unique(random.integers(0, 2**60, 300, np.uint64) & ~np.uint64(0xF0)) if int(h) not in expected]
+        expected |= {h: len(expected) + i for i, h in enumerate(new)}
+        rows.add(np.array(new, np.uint64))
+        asked = np.array([*expected, 0xF0, 0xF1], np.uint64)
+        assert rows.find(asked).tolist() == [*expected.values(), -1, -1]
+
+
+def test_large_subjects_are_split_by_their_next_words(spark):
+    """Documents that share one word, in groups that share another."""
+    rows = [(i, b"x" * 100, [1, 10 + i % 8, 1000 + i], 100) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, token_ids binary, words array<long>, size long")
+    dealt = group_by_subject(docs, "words", "size", 12_000).withColumn("task", F.spark_partition_id()).collect()
+    tasks = {(r.doc_id % 8, r.task) for r in dealt}
+    assert len(dealt) == 800 and len(tasks) == 8
