@@ -10,13 +10,14 @@ takes few rounds, and no node is copied more often than a band is high.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.llm.storage import store
+from jobpulse.operators.running import in_ranges, running_sums
 
 #: Height of a band.
 BAND = 8
@@ -71,20 +72,7 @@ def number_turns(turns: DataFrame) -> DataFrame:
     """
     said = turns.where("conv_id is not null").select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
     order = [F.col("turn").asc_nulls_first(), "role", "text"]
-    ranges = store(said.repartitionByRange("conv_id", *order).withColumn("range", F.spark_partition_id()), "turns")
-    return _running_sums(ranges, order, place=F.lit(1))
-
-
-def _running_sums(ranges: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
-    """Add sums of ``values`` over each conversation up to each row; ``range`` numbers slices of the sorted rows."""
-    here = Window.partitionBy("range", "conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranges.groupBy("conv_id", "range").agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    before = totals.select("conv_id", "range", *(F.sum(name).over(earlier).alias(f"{name}_before") for name in values))
-    # Only a conversation that goes on from one range to the next has a row here: at most one for each range.
-    before = F.broadcast(before.where(F.col(f"{next(iter(values))}_before").isNotNull()))
-    summed = ranges.withColumns({name: F.sum(value).over(here) for name, value in values.items()}).join(before, ["conv_id", "range"], "left")
-    return summed.withColumns({name: F.col(name) + F.coalesce(f"{name}_before", F.lit(0)) for name in values}).drop(*(f"{name}_before" for name in values))
+    return running_sums(store(in_ranges(said, ["conv_id"], order), "turns"), ["conv_id"], order, place=F.lit(1))
 
 
 def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
@@ -95,7 +83,7 @@ def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     numbered = number_turns(turns)
     hashes = {"one": F.xxhash64("place", "role", "text"), "two": F.xxhash64("text", "role", "place")}
     numbered = numbered.select("conv_id", "range", "place", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("words"), *(h.cast("decimal(20,0)").alias(n) for n, h in hashes.items()))
-    chained = _running_sums(store(numbered, "numbered-turns"), ["place"], first=F.col("one"), second=F.col("two"))
+    chained = running_sums(store(numbered, "numbered-turns"), ["conv_id"], ["place"], first=F.col("one"), second=F.col("two"))
     steps = chained.select(
         "conv_id",
         F.col("place").alias("depth"),
