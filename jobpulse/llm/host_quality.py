@@ -55,8 +55,13 @@ def text_facts(docs: DataFrame, text: str = "text") -> DataFrame:
     packed = F.transform("_words", lambda word, i: run(word, i).bitwiseAND(-F.col("_places")).bitwiseOR(i.cast("long")))
     sorted_runs = counted.withColumn("_runs", F.sort_array(packed))
     same = lambda one, other: one.bitwiseXOR(other).bitwiseAND(-F.col("_places")) == 0
-    repeated = F.filter("_runs", lambda r, i: same(r, F.get("_runs", i + 1)) | same(r, F.get("_runs", i - 1)))
-    places = F.sort_array(F.transform(repeated, lambda r: r.bitwiseAND(F.col("_places") - 1)))
+    repeated = lambda runs: F.filter(runs, lambda r, i: same(r, F.get(runs, i + 1)) | same(r, F.get(runs, i - 1)))
+    place = lambda r: r.bitwiseAND(F.col("_places") - 1)
+    # In very long texts some runs only seem equal, so what repeats is compared once more by another hash.
+    word = lambda r, i: F.get("_words", place(r).cast("int") + i)
+    other_run = lambda r: F.xxhash64(word(r, 2), word(r, 0), word(r, 1)).bitwiseAND(-F.col("_places")).bitwiseOR(place(r))
+    sorted_runs = sorted_runs.withColumn("_again", F.sort_array(F.transform(repeated("_runs"), other_run)))
+    places = F.sort_array(F.transform(repeated("_again"), place))
     # Each repeated run adds its words up to the next one's first.
     covered = F.aggregate(
         places,
@@ -64,7 +69,7 @@ def text_facts(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda s, i: F.struct((s["n"] + F.least(i - s["last"], F.lit(3))).alias("n"), i.alias("last")),
         lambda s: s["n"],
     )
-    return sorted_runs.withColumn("n_repeat_words", covered).drop("_words", "_lines", "_runs", "_places")
+    return sorted_runs.withColumn("n_repeat_words", covered).drop("_words", "_lines", "_runs", "_again", "_places")
 
 
 def _any(rules: dict[str, str]) -> Column:

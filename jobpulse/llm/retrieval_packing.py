@@ -47,7 +47,7 @@ def pack_with_neighbours(docs: DataFrame, tokenizer: str, end_id: int = 1, windo
 
 def _encode(tokenizer: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, most=2_000_000):
             encoded = encoder(tokenizer).encode(block["text"])
             kind = _kind(encoder(tokenizer).begins_word, end_id)
             ids = np.insert(encoded.ids, encoded.offsets[1:], end_id).astype(kind)

@@ -62,3 +62,22 @@ def test_hosts_without_labels_are_judged_by_their_domain(spark):
     found = {r.page_id: r for r in judge_urls(pages, outcomes, []).where("page_id >= 2000").collect()}
     assert {i: r.verdict for i, r in found.items()} == {i: verdict for i, (_, verdict) in new.items()}
     assert found[2000].bad_rate > 0.9 and found[2001].bad_rate < 0.1
+
+
+def test_hidden_paragraph_ends_at_the_next_block():
+    inline = "".join(f"<{tag}>" for tag in "b i u em a span small code q".split())
+    assert render(f"<p hidden>{inline}secret<div>visible</div>after") == "visible\nafter"
+
+
+def test_deeply_nested_tables():
+    assert render("<table><tr><td>" * 1500 + "deep" + "</table>" * 1500 + "end") == "deep\n\nend"
+
+
+def test_cells_that_span_columns_and_rows():
+    page = "<table><tr><th colspan=2>Name of both<th>Age<tr><td rowspan=2>Ann<td>B.<td>30<tr><td>C.<td>7</table>"
+    assert render(page) == "Name of both  Age\nAnn  B.       30\n     C.       7"
+
+
+def test_list_items_that_hold_paragraphs():
+    assert render("<ul><li><p>one</p><li><p>two</p><p>more</p><li></li><li>three</ul>").splitlines()[0] == "- one"
+    assert "- two" in render("<ul><li><p>one</p><li><p>two</p></ul>").splitlines()
