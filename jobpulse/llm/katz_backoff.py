@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.taskcontext import TaskContext
 
 from jobpulse.llm.storage import store
 from jobpulse.llm.words import blocks, mixed, split_words
@@ -17,12 +19,13 @@ from jobpulse.llm.words import blocks, mixed, split_words
 #: broadcast.  The others are joined.
 LEAST_SHARE = 1e-6
 
-#: The same for longer n-grams, of which five million at most are broadcast.
-LEAST_NGRAM_SHARE = 2e-7
-
-#: Keys of joins with at least this share are joined by broadcast, so none fills a task.
+#: N-grams and contexts that make up at least this share of all tokens, so 100,000 at
+#: most, are broadcast, so that none fills a task.
 LEAST_KEY_SHARE = 1e-5
 
+#: Tokens of the texts learnt from for each bucket of n-grams.
+BUCKET_TOKENS = 2_000_000
+
 #: Counts up to this one are discounted.
 MOST_DISCOUNTED = 5
 
@@ -34,16 +37,38 @@ END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _BLOCK = 8_000_000
+_MOST_ROWS = 1 << 16
+
+#: N-grams as arrays of 64-bit numbers, together where their contexts are equal.
+_COUNTED = "bucket int, context binary, lower binary, seen binary"
+
+
+@dataclass
+class Level:
+    """The n-grams of one order, in buckets of whole contexts; only ``common`` contexts are spread over several.
+
+    ``ngrams`` has a row for each bucket: hashes of contexts and of the n-grams without
+    their first word, with counts.  ``contexts`` has ``context``, ``seen`` and
+    ``weight``, the factor for what never followed.  ``factors`` are the discounts.
+    """
+
+    ngrams: DataFrame
+    contexts: DataFrame
+    buckets: int
+    common: tuple[np.ndarray, np.ndarray]
+    factors: np.ndarray
+
+    def rows(self, least: float = 0) -> DataFrame:
+        """A row for each n-gram seen at least so often: ``context``, ``lower``, ``seen`` and ``prob``."""
+        return self.ngrams.mapInArrow(_unpacked(self.common, self.factors, least), "context long, lower long, seen long, prob double")
 
 
 @dataclass
 class KatzModel:
     """Probabilities of words after up to ``order - 1`` others; they add up to one for every context.
 
-    ``words`` has ``word``, ``seen`` (its count) and ``prob``.  Each level has the
-    n-grams of one order (``context``, ``lower``: the n-gram without its first word,
-    ``seen``, ``prob``) and the contexts (``context``, ``seen``, ``weight``: the
-    factor for what never followed).  All words that weren't seen share ``unknown``.
+    ``words`` has ``word``, ``seen`` (its count) and ``prob``; ``levels`` has the
+    longer n-grams, by order.  All words that weren't seen share ``unknown``.
     """
 
     total: int
@@ -51,7 +76,7 @@ class KatzModel:
     distinct: int
     unknown: float
     words: DataFrame
-    levels: list[tuple[DataFrame, DataFrame]] = field(default_factory=list)
+    levels: list[Level] = field(default_factory=list)
 
 
 def discounts(times_seen: dict[int, int]) -> np.ndarray:
@@ -81,6 +106,10 @@ def _discounted(counts: DataFrame) -> tuple[Column, dict[int, int]]:
     return out, times_seen
 
 
+def _masses(seen: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return seen * np.where(seen <= MOST_DISCOUNTED, factors[np.minimum(seen, MOST_DISCOUNTED)], 1)
+
+
 def _look_up(rows: DataFrame, table: DataFrame, key: str, total: int, how: str = "inner") -> DataFrame:
     """Join ``table``, which has each key once, with the key's count as ``seen``."""
     often = F.col("seen") >= LEAST_KEY_SHARE * total
@@ -130,38 +159,136 @@ def fit(texts: DataFrame, order: int = 2) -> KatzModel:
     model = KatzModel(total, n_ends, distinct + (n_ends > 0), unknown, counts.withColumn("prob", discounted / (total + 1)).unionByName(ends))
     lower = model.words.withColumnRenamed("word", "lower")
     for size in range(2, order + 1):
-        found = texts.select("text").mapInArrow(_count_ngrams(size), "context long, lower long, seen long")
-        ngrams = store(found.groupBy("context", "lower").agg(F.sum("seen").alias("seen")), "ngrams")
-        discounted, _ = _discounted(ngrams)
-        sums = _look_up(ngrams.withColumn("mass", discounted), lower, "lower", total).groupBy("context")
-        sums = sums.agg(F.sum("seen").alias("seen"), F.sum("mass").alias("mass"), F.sum("prob").alias("below"))
-        weight = (1 - F.col("mass") / (F.col("seen") + 1)) / F.greatest(1 - F.col("below"), F.lit(1e-15))
-        contexts = store(sums.select("context", "seen", weight.alias("weight")), "contexts")
-        followed = contexts.withColumn("followed", F.col("seen") + 1).drop("weight")
-        level = _look_up(ngrams.withColumn("mass", discounted), followed, "context", total)
-        level = level.select("context", "lower", "seen", (F.col("mass") / F.col("followed")).alias("prob"))
-        model.levels.append((level, contexts))
-        lower = level.mapInArrow(_as_lower, "lower long, seen long, prob double")
+        model.levels.append(_fit_level(texts, size, lower, total, n_ends))
+        lower = model.levels[-1].rows().mapInArrow(_as_lower, "lower long, seen long, prob double")
     return model
 
 
+def _fit_level(texts: DataFrame, size: int, lower: DataFrame, total: int, n_ends: int) -> Level:
+    """Count n-grams of ``size``; ``lower`` has the probabilities of those one word shorter."""
+    often = lower.where(F.col("seen") >= LEAST_SHARE * total).toArrow()
+    keys, seen = (often[c].to_numpy() for c in ("lower", "seen"))
+    probs = _in_order(keys.view(np.uint64), often["prob"].to_numpy())
+    most = seen >= LEAST_KEY_SHARE * total
+    common = _in_order(np.append(keys[most].view(np.uint64), START + np.uint64(size)), np.append(seen[most], n_ends))
+    buckets = -(-total // BUCKET_TOKENS) or 1
+    found = texts.select("text").mapInArrow(_count_ngrams(size, common, buckets), _COUNTED)
+    ngrams = store(found.groupBy("bucket").applyInArrow(_add_up(common), f"{_COUNTED}, times_seen array<long>"), "ngrams")
+    low = ngrams.select(F.posexplode("times_seen").alias("count", "times")).groupBy("count").agg(F.sum("times"))
+    factors = discounts(dict(low.collect()))
+    broadcast = texts.sparkSession.sparkContext.broadcast(probs)
+    sums = store(ngrams.mapInArrow(_sum_contexts(broadcast, factors), "context long, seen long, mass double, below double, lower long"), "sums")
+    # Frequent words are summed already, so no key left here has many rows.
+    rare = sums.where("lower is not null").join(lower.where(F.col("seen") < LEAST_SHARE * total).select("lower", "prob"), "lower")
+    sums = sums.where("lower is null").drop("lower").unionByName(rare.select("context", "seen", "mass", F.col("prob").alias("below")))
+    sums = sums.groupBy("context").agg(*(F.sum(c).alias(c) for c in ("seen", "mass", "below")))
+    weight = (1 - F.col("mass") / (F.col("seen") + 1)) / F.greatest(1 - F.col("below"), F.lit(1e-15))
+    return Level(ngrams, store(sums.select("context", "seen", weight.alias("weight")), "contexts"), buckets, common, factors)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, most=_BLOCK):
         words, counts = np.unique(split_words(block["text"], lower=True).hashes.view(np.int64), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "seen"])
 
 
-def _count_ngrams(size: int):
+def _deal(context: np.ndarray, lower: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An order of n-grams that keeps buckets and contexts together, and each one's place in it."""
+    spread = np.where(_values(common, context)[1], (lower >> np.uint64(56)) + np.uint64(1), np.uint64(0))
+    places = mixed(context + spread)
+    order = np.lexsort((lower, places))
+    return order, places[order]
+
+
+def _bucket_starts(places: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of ordered places, and where each begins, with the end."""
+    found, starts = np.unique((places >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
+    return found.astype(np.int32), np.append(starts, len(places))
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of the numbers between each two starts."""
+    offsets = (starts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _count_ngrams(size: int, common: tuple[np.ndarray, np.ndarray], buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, most=_BLOCK):
             keys = ngram_keys(*_tokens(block["text"]), size)
-            context, lower = keys[f"context{size}"], keys[f"lower{size}"]
-            _, at, counts = np.unique(_pairs(context, lower), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([_signed(context[at]), _signed(lower[at]), pa.array(counts)], ["context", "lower", "seen"])
+            context, lower, seen, places = _distinct(keys[f"context{size}"], keys[f"lower{size}"], None, common)
+            found, starts = _bucket_starts(places, buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(found), *(_packed(v, starts) for v in (context, lower, seen))], ["bucket", "context", "lower", "seen"])
 
     return count
 
 
+def _distinct(context: np.ndarray, lower: np.ndarray, seen: np.ndarray | None, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Each n-gram once, in order, with its count and place."""
+    order, places = _deal(context, lower, common)
+    context, lower = context[order], lower[order]
+    starts = np.flatnonzero(np.append(True, (places[1:] != places[:-1]) | (lower[1:] != lower[:-1])))
+    seen = np.diff(np.append(starts, len(order))) if seen is None else np.add.reduceat(seen[order], starts)
+    return context[starts], lower[starts], seen, places[starts]
+
+
+def _add_up(common: tuple[np.ndarray, np.ndarray]):
+    def add_up(found: pa.Table) -> pa.Table:
+        context, lower, seen, _ = _distinct(_numbers(found["context"]), _numbers(found["lower"]), _numbers(found["seen"], np.int64), common)
+        times_seen = np.bincount(seen[seen <= MOST_DISCOUNTED + 1], minlength=MOST_DISCOUNTED + 2)
+        row = {"bucket": found["bucket"][0].as_py(), "context": context.tobytes(), "lower": lower.tobytes(), "seen": seen.tobytes(), "times_seen": times_seen.tolist()}
+        return pa.Table.from_pylist([row], pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("context", "lower", "seen")), ("times_seen", pa.list_(pa.int64()))]))
+
+    return add_up
+
+
+def _context_starts(context: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+
+
+def _sum_contexts(lower_probs, factors: np.ndarray):
+    """Sums over what followed each context; shorter n-grams whose probability isn't at hand have rows of their own."""
+
+    def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each_row(batches):
+            context, lower, seen = _numbers(row["context"]), _numbers(row["lower"]), _numbers(row["seen"], np.int64)
+            probs, there = _values(lower_probs.value, lower)
+            starts = _context_starts(context)
+            sums = [np.add.reduceat(x, starts) for x in (seen, _masses(seen, factors), probs)]
+            names = ["context", "seen", "mass", "below", "lower"]
+            yield pa.RecordBatch.from_arrays([_signed(context[starts]), *map(pa.array, sums), pa.nulls(len(starts), pa.int64())], names)
+            none = np.zeros(int((~there).sum()))
+            yield pa.RecordBatch.from_arrays([_signed(context[~there]), pa.array(none.astype(np.int64)), pa.array(none), pa.array(none), _signed(lower[~there])], names)
+
+    return sum_contexts
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+
+
+def _probabilities(context: np.ndarray, seen: np.ndarray, common: tuple[np.ndarray, np.ndarray], factors: np.ndarray) -> np.ndarray:
+    """The discounted probability of each n-gram of a bucket."""
+    starts = _context_starts(context)
+    followed = np.repeat(np.add.reduceat(seen, starts), np.diff(np.append(starts, len(seen))))
+    everywhere, spread = _values(common, context)
+    return _masses(seen, factors) / (np.where(spread, everywhere, followed) + 1)
+
+
+def _unpacked(common: tuple[np.ndarray, np.ndarray], factors: np.ndarray, least: float):
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each_row(batches):
+            context, lower, seen = _numbers(row["context"]), _numbers(row["lower"]), _numbers(row["seen"], np.int64)
+            probs, often = _probabilities(context, seen, common, factors), seen >= least
+            yield pa.RecordBatch.from_arrays([_signed(context[often]), _signed(lower[often]), pa.array(seen[often]), pa.array(probs[often])], ["context", "lower", "seen", "prob"])
+
+    return unpack
+
+
 def _hashed(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     """Hashes of whole n-grams, given their ``context`` and ``lower``."""
     return _pairs(*(table[c].to_numpy().view(np.uint64) for c in ("context", "lower")))
@@ -174,22 +301,35 @@ def _as_lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def score_ngrams(queries: DataFrame, model: KatzModel) -> DataFrame:
     """The sum of log10 probabilities (``score``) of each ``row``'s n-grams, given by the columns of ``ngram_keys``."""
-    solved = []
     queries = queries.withColumns({"times": F.lit(1).cast("long"), "score": F.lit(0.0)})
-    for size in range(len(model.levels) + 1, 1, -1):
+    return _back_off(_find(queries, model, len(model.levels) + 1), model, len(model.levels) + 1)
+
+
+def _find(queries: DataFrame, model: KatzModel, size: int) -> DataFrame:
+    """Add the scores of n-grams of ``size`` that the model has; only the others keep their keys."""
+    context, lower = f"context{size}", f"lower{size}"
+    level = model.levels[size - 2].rows().select(F.col("context").alias(context), F.col("lower").alias(lower), "prob")
+    keys = [c for c in queries.columns if c not in ("row", "times", "score")]
+    found = queries.join(level, [context, lower], "left")
+    found = found.groupBy("row", *[F.when(F.col("prob").isNull(), F.col(c)).alias(c) for c in keys])
+    score = F.col("score") + F.col("times") * F.coalesce(F.log10("prob"), F.lit(0.0))
+    return store(found.agg(F.sum("times").alias("times"), F.sum(score).alias("score")), "found")
+
+
+def _back_off(found: DataFrame, model: KatzModel, size: int) -> DataFrame:
+    """Scores of each ``row``, after n-grams of ``size`` were looked for."""
+    solved = []
+    while True:
         context, lower = f"context{size}", f"lower{size}"
-        level, contexts = model.levels[size - 2]
-        level = level.select(F.col("context").alias(context), F.col("lower").alias(lower), "prob")
-        keys = [c for c in queries.columns if c not in ("row", "times", "score")]
-        found = queries.join(level, [context, lower], "left")
-        # What was found is one sum for each row; only the others keep their keys.
-        found = found.groupBy("row", *[F.when(F.col("prob").isNull(), F.col(c)).alias(c) for c in keys])
-        score = F.col("score") + F.col("times") * F.coalesce(F.log10("prob"), F.lit(0.0))
-        found = store(found.agg(F.sum("times").alias("times"), F.sum(score).alias("score")), "found")
         solved.append(found.where(F.col(context).isNull()).select("row", "score"))
-        rest = _look_up(found.where(F.col(context).isNotNull()), contexts.withColumnRenamed("context", context), context, model.total, "left")
+        contexts = model.levels[size - 2].contexts.withColumnRenamed("context", context)
+        rest = _look_up(found.where(F.col(context).isNotNull()), contexts, context, model.total, "left")
         score = F.col("score") + F.col("times") * F.coalesce(F.log10("weight"), F.lit(0.0))
         queries = rest.withColumn("score", score).drop("weight", context, *([lower] if size > 2 else []))
+        size -= 1
+        if size == 1:
+            break
+        found = _find(queries, model, size)
     words = _look_up(queries, model.words.withColumnRenamed("word", "lower2"), "lower2", model.total, "left")
     score = F.col("score") + F.col("times") * F.log10(F.coalesce("prob", F.lit(model.unknown)))
     solved.append(words.select("row", score.alias("score")))
@@ -215,26 +355,29 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, order: int = 2) -> DataF
     all_tokens = total + SMOOTHING * (model.distinct + 1)
     frequent = F.col("seen") >= max(1, LEAST_SHARE * total)
     words = model.words.where(frequent).select("word", "seen").toArrow()
-    ngrams = model.levels[-1][0].where(F.col("seen") >= LEAST_NGRAM_SHARE * total).toArrow()
+    level = model.levels[-1]
+    ngrams = level.rows(LEAST_KEY_SHARE * total).toArrow()
     tables = _in_order(words["word"].to_numpy().view(np.uint64), words["seen"].to_numpy()), _in_order(_hashed(ngrams), np.log10(ngrams["prob"].to_numpy()))
     broadcast = docs.sparkSession.sparkContext.broadcast(tables)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    keys = ", ".join(f"context{size}: long, lower{size}: long" for size in range(2, order + 1))
-    schema = f"doc_id long, n_tokens long, n_rare long, frequent_score double, model_score double, rare array<long>, others array<struct<{keys}>>"
-    scored = store(texts.mapInArrow(_score(broadcast, order), schema).withColumn("row", F.monotonically_increasing_id()), "scores")
+    keys = [f"{kind}{size}" for size in range(2, order + 1) for kind in ("context", "lower")]
+    asked = texts.mapInArrow(_ask(broadcast, level, order), f"bucket int, {_FACTS}, docs binary, " + ", ".join(f"{k} binary" for k in keys))
+    answers = asked.groupBy("bucket").cogroup(level.ngrams.groupBy("bucket")).applyInArrow(_answer(level, keys), f"{_FACTS}, " + ", ".join(f"{k} long" for k in keys))
+    answers = store(answers, "answers")
+    scored = answers.where("n_tokens is not null")
     # Frequent words are scored already, so no word left here has many rows.
     rare = scored.select("row", F.explode("rare").alias("word")).join(model.words.where(~frequent).select("word", "seen"), "word", "left")
     known = F.count_if(F.col("seen") > 0).alias("rare_known")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("seen", F.lit(0)) + SMOOTHING)).alias("rare_score"), known)
-    others = score_ngrams(scored.select("row", F.inline("others")), model).withColumnRenamed("score", "others_score")
+    scores = _back_off(answers.select("row", F.lit(1).cast("long").alias("times"), "score", *keys), model, order)
     rare_score, rare_known = F.coalesce("rare_score", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
-    return scored.drop("rare", "others").join(rare, "row", "left").join(others, "row", "left").select(
+    return scored.select("row", "doc_id", "n_tokens", "n_rare", "frequent_score").join(rare, "row", "left").join(scores, "row").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rare") + rare_known).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("frequent_score") + rare_score - F.col("n_tokens") * float(np.log10(all_tokens))).alias("base_score"),
-        (F.col("model_score") + F.coalesce("others_score", F.lit(0.0))).alias("score"),
+        "score",
     )
 
 
@@ -253,21 +396,62 @@ def _values(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> tuple[n
     return np.where(there, values[at], 0), there
 
 
-def _score(broadcast, order: int):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: What is known of a text, or only a share of its score.
+_FACTS = "row long, doc_id long, n_tokens long, n_rare long, frequent_score double, score double, rare array<long>"
+
+
+def _ask(broadcast, level: Level, order: int):
+    """A row for each text, and its n-grams that aren't at hand, packed for the buckets that know them."""
+    common, buckets = level.common, level.buckets
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, ngrams = broadcast.value
-        for block in blocks(batches):
+        row = TaskContext.get().partitionId() << 33
+        batches = (batch.slice(i, _MOST_ROWS) for batch in batches for i in range(0, batch.num_rows, _MOST_ROWS))
+        for block in blocks(batches, most=_BLOCK):
             tokens, first = _tokens(block["text"])
             keys = ngram_keys(tokens, first, order)
             counts, frequent = _values(words, tokens)
             base = np.where(frequent, np.log10(counts + SMOOTHING), 0)
             log_probs, solved = _values(ngrams, _pairs(keys[f"context{order}"], keys[f"lower{order}"]))
-            rare_before, others_before = (np.append(0, np.cumsum(~x))[first] for x in (frequent, solved))
+            rare_before = np.append(0, np.cumsum(~frequent))[first]
             sums = [np.add.reduceat(x, first[:-1]) for x in (base, log_probs)]
-            columns = [block["doc_id"], pa.array(np.diff(first), pa.int64()), pa.array(np.diff(rare_before), pa.int64()), *map(pa.array, sums)]
-            columns.append(pa.ListArray.from_arrays(pa.array(rare_before, pa.int32()), _signed(tokens[~frequent])))
-            others = pa.StructArray.from_arrays([_signed(k[~solved]) for k in keys.values()], list(keys))
-            columns.append(pa.ListArray.from_arrays(pa.array(others_before, pa.int32()), others))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_rare", "frequent_score", "model_score", "rare", "others"])
-
-    return score
+            rows = np.arange(row, row + block.num_rows)
+            facts = [pa.array((rows % buckets).astype(np.int32)), pa.array(rows), block["doc_id"], *(pa.array(np.diff(x), pa.int64()) for x in (first, rare_before)), *map(pa.array, sums)]
+            facts.append(pa.ListArray.from_arrays(pa.array(rare_before, pa.int32()), _signed(tokens[~frequent])))
+            names = ["bucket", "row", "doc_id", "n_tokens", "n_rare", "frequent_score", "score", "rare", "docs", *keys]
+            yield pa.RecordBatch.from_arrays(facts + [pa.nulls(len(rows), pa.binary())] * (len(keys) + 1), names)
+            docs = np.repeat(np.arange(len(rows), dtype=np.uint16), np.diff(first))[~solved]
+            keys = {name: key[~solved] for name, key in keys.items()}
+            in_order, places = _deal(keys[f"context{order}"], keys[f"lower{order}"], common)
+            found, starts = _bucket_starts(places, buckets)
+            nothing = [pa.nulls(len(found), f.type) for f in facts[2:]]
+            packed = [_packed(x[in_order], starts) for x in (docs, *keys.values())]
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), row)), *nothing, *packed], names)
+            row += block.num_rows
+
+    return ask
+
+
+def _answer(level: Level, keys: list[str]):
+    """Sum the scores of the n-grams that a bucket has; the others keep their keys."""
+    common, factors = level.common, level.factors
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        facts = asked.filter(pc.is_null(asked["docs"])).drop(["bucket", "docs", *keys])
+        asked = asked.filter(pc.is_valid(asked["docs"]))
+        docs = [np.frombuffer(d, np.uint16) for d in asked["docs"].to_pylist()]
+        rows = np.repeat(asked["row"].to_numpy(), [len(d) for d in docs]) + np.concatenate([*docs, np.empty(0, np.int64)]).astype(np.int64)
+        wanted = {k: _numbers(asked[k]) for k in keys}
+        table = np.empty(0, np.uint64), np.empty(0)
+        if known.num_rows:
+            context, lower = _numbers(known["context"]), _numbers(known["lower"])
+            table = _in_order(_pairs(context, lower), np.log10(_probabilities(context, _numbers(known["seen"], np.int64), common, factors)))
+        scores, there = _values(table, _pairs(wanted[keys[-2]], wanted[keys[-1]]))
+        found, at = np.unique(rows[there], return_inverse=True)
+        sums = pa.table({"row": found, "score": np.bincount(at, scores[there], len(found)).astype(float)})
+        others = pa.table({"row": rows[~there], "score": np.zeros(int((~there).sum())), **{k: _signed(w[~there]) for k, w in wanted.items()}})
+        schema = pa.schema([*facts.schema, *((k, pa.int64()) for k in keys)])
+        return pa.concat_tables([schema.empty_table(), facts, sums, others], promote_options="default")
+
+    return answer

@@ -131,7 +131,7 @@ def test_scores_do_not_depend_on_what_is_broadcast(odd_docs, monkeypatch, order)
 
     expected = scores()
     monkeypatch.setattr(katz_backoff, "LEAST_SHARE", 0.01)
-    monkeypatch.setattr(katz_backoff, "LEAST_NGRAM_SHARE", 0.002)
+    monkeypatch.setattr(katz_backoff, "LEAST_KEY_SHARE", 0.002)
     assert scores() == pytest.approx(expected)
 
 
