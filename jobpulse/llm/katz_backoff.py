@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -38,8 +39,9 @@ END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _BLOCK = 8_000_000
 _MOST_ROWS = 1 << 16
+_UNKNOWN = np.uint32(2**32 - 1)
 
-#: N-grams as arrays of 64-bit numbers, together where their contexts are equal.
+#: N-grams as arrays of numbers, together where their contexts are equal.
 _COUNTED = "bucket int, context binary, lower binary, seen binary"
 
 
@@ -48,7 +50,8 @@ class Level:
     """The n-grams of one order, in buckets of whole contexts; only ``common`` contexts are spread over several.
 
     ``ngrams`` has a row for each bucket: hashes of contexts and of the n-grams without
-    their first word, with counts.  ``contexts`` has ``context``, ``seen`` and
+    their first word, with counts; hashes in the first array of ``lower_probs`` are kept as
+    their places there, which take half the room.  ``contexts`` has ``context``, ``seen`` and
     ``weight``, the factor for what never followed.  ``factors`` are the discounts.
     """
 
@@ -57,10 +60,11 @@ class Level:
     buckets: int
     common: tuple[np.ndarray, np.ndarray]
     factors: np.ndarray
+    lower_probs: Broadcast
 
     def rows(self, least: float = 0) -> DataFrame:
         """A row for each n-gram seen at least so often: ``context``, ``lower``, ``seen`` and ``prob``."""
-        return self.ngrams.mapInArrow(_unpacked(self.common, self.factors, least), "context long, lower long, seen long, prob double")
+        return self.ngrams.mapInArrow(_unpacked(self.lower_probs, self.common, self.factors, least), "context long, lower long, seen long, prob double")
 
 
 @dataclass
@@ -172,18 +176,18 @@ def _fit_level(texts: DataFrame, size: int, lower: DataFrame, total: int, n_ends
     most = seen >= LEAST_KEY_SHARE * total
     common = _in_order(np.append(keys[most].view(np.uint64), START + np.uint64(size)), np.append(seen[most], n_ends))
     buckets = -(-total // BUCKET_TOKENS) or 1
-    found = texts.select("text").mapInArrow(_count_ngrams(size, common, buckets), _COUNTED)
-    ngrams = store(found.groupBy("bucket").applyInArrow(_add_up(common), f"{_COUNTED}, times_seen array<long>"), "ngrams")
+    broadcast = texts.sparkSession.sparkContext.broadcast(probs)
+    found = texts.select("text").mapInArrow(_count_ngrams(size, broadcast, common, buckets), _COUNTED)
+    ngrams = store(found.groupBy("bucket").applyInArrow(_add_up(broadcast, common), f"{_COUNTED}, times_seen array<long>"), "ngrams")
     low = ngrams.select(F.posexplode("times_seen").alias("count", "times")).groupBy("count").agg(F.sum("times"))
     factors = discounts(dict(low.collect()))
-    broadcast = texts.sparkSession.sparkContext.broadcast(probs)
     sums = store(ngrams.mapInArrow(_sum_contexts(broadcast, factors), "context long, seen long, mass double, below double, lower long"), "sums")
     # Frequent words are summed already, so no key left here has many rows.
     rare = sums.where("lower is not null").join(lower.where(F.col("seen") < LEAST_SHARE * total).select("lower", "prob"), "lower")
     sums = sums.where("lower is null").drop("lower").unionByName(rare.select("context", "seen", "mass", F.col("prob").alias("below")))
     sums = sums.groupBy("context").agg(*(F.sum(c).alias(c) for c in ("seen", "mass", "below")))
     weight = (1 - F.col("mass") / (F.col("seen") + 1)) / F.greatest(1 - F.col("below"), F.lit(1e-15))
-    return Level(ngrams, store(sums.select("context", "seen", weight.alias("weight")), "contexts"), buckets, common, factors)
+    return Level(ngrams, store(sums.select("context", "seen", weight.alias("weight")), "contexts"), buckets, common, factors, broadcast)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,13 +220,41 @@ def _numbers(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.n
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _count_ngrams(size: int, common: tuple[np.ndarray, np.ndarray], buckets: int):
+def _coded(hashes: np.ndarray, starts: np.ndarray, known: np.ndarray) -> pa.Array:
+    """The hashes between each two starts: how many, their places in ``known``, and those that aren't there."""
+    _, there = _values((known, known), hashes)
+    places = np.where(there, np.searchsorted(known, hashes), _UNKNOWN).astype(np.uint32)
+    spans = zip(starts[:-1], starts[1:], strict=True)
+    return pa.array([np.uint32(b - a).tobytes() + places[a:b].tobytes() + hashes[a:b][~there[a:b]].tobytes() for a, b in spans], pa.binary())
+
+
+def _decoded(column: pa.Array | pa.ChunkedArray, known: np.ndarray) -> np.ndarray:
+    """All hashes that ``_coded`` has packed."""
+    out = [np.empty(0, np.uint64)]
+    for cell in column.to_pylist():
+        n = int.from_bytes(cell[:4], "little")
+        places = np.frombuffer(cell, np.uint32, n, 4)
+        unknown = places == _UNKNOWN
+        hashes = np.empty(n, np.uint64)
+        hashes[~unknown] = known[places[~unknown]]
+        hashes[unknown] = np.frombuffer(cell[4 + 4 * n :], np.uint64)
+        out.append(hashes)
+    return np.concatenate(out)
+
+
+def _ngrams_of(bucket: pa.RecordBatch | pa.Table, lower_probs: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts, n-grams without their first word, and counts."""
+    return *(_decoded(bucket[c], lower_probs.value[0]) for c in ("context", "lower")), _numbers(bucket["seen"], np.int64)
+
+
+def _count_ngrams(size: int, lower_probs: Broadcast, common: tuple[np.ndarray, np.ndarray], buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, most=_BLOCK):
             keys = ngram_keys(*_tokens(block["text"]), size)
             context, lower, seen, places = _distinct(keys[f"context{size}"], keys[f"lower{size}"], None, common)
             found, starts = _bucket_starts(places, buckets)
-            yield pa.RecordBatch.from_arrays([pa.array(found), *(_packed(v, starts) for v in (context, lower, seen))], ["bucket", "context", "lower", "seen"])
+            hashes = (_coded(v, starts, lower_probs.value[0]) for v in (context, lower))
+            yield pa.RecordBatch.from_arrays([pa.array(found), *hashes, _packed(seen, starts)], ["bucket", "context", "lower", "seen"])
 
     return count
 
@@ -236,11 +268,12 @@ def _distinct(context: np.ndarray, lower: np.ndarray, seen: np.ndarray | None, c
     return context[starts], lower[starts], seen, places[starts]
 
 
-def _add_up(common: tuple[np.ndarray, np.ndarray]):
+def _add_up(lower_probs: Broadcast, common: tuple[np.ndarray, np.ndarray]):
     def add_up(found: pa.Table) -> pa.Table:
-        context, lower, seen, _ = _distinct(_numbers(found["context"]), _numbers(found["lower"]), _numbers(found["seen"], np.int64), common)
+        context, lower, seen, _ = _distinct(*(_decoded(found[c], lower_probs.value[0]) for c in ("context", "lower")), _numbers(found["seen"], np.int64), common)
         times_seen = np.bincount(seen[seen <= MOST_DISCOUNTED + 1], minlength=MOST_DISCOUNTED + 2)
-        row = {"bucket": found["bucket"][0].as_py(), "context": context.tobytes(), "lower": lower.tobytes(), "seen": seen.tobytes(), "times_seen": times_seen.tolist()}
+        context, lower = (_coded(v, np.array([0, len(v)]), lower_probs.value[0])[0] for v in (context, lower))
+        row = {"bucket": found["bucket"][0].as_py(), "context": context.as_py(), "lower": lower.as_py(), "seen": seen.tobytes(), "times_seen": times_seen.tolist()}
         return pa.Table.from_pylist([row], pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("context", "lower", "seen")), ("times_seen", pa.list_(pa.int64()))]))
 
     return add_up
@@ -250,12 +283,12 @@ def _context_starts(context: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, context[1:] != context[:-1]))
 
 
-def _sum_contexts(lower_probs, factors: np.ndarray):
+def _sum_contexts(lower_probs: Broadcast, factors: np.ndarray):
     """Sums over what followed each context; shorter n-grams whose probability isn't at hand have rows of their own."""
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            context, lower, seen = _numbers(row["context"]), _numbers(row["lower"]), _numbers(row["seen"], np.int64)
+            context, lower, seen = _ngrams_of(row, lower_probs)
             probs, there = _values(lower_probs.value, lower)
             starts = _context_starts(context)
             sums = [np.add.reduceat(x, starts) for x in (seen, _masses(seen, factors), probs)]
@@ -279,10 +312,10 @@ def _probabilities(context: np.ndarray, seen: np.ndarray, common: tuple[np.ndarr
     return _masses(seen, factors) / (np.where(spread, everywhere, followed) + 1)
 
 
-def _unpacked(common: tuple[np.ndarray, np.ndarray], factors: np.ndarray, least: float):
+def _unpacked(lower_probs: Broadcast, common: tuple[np.ndarray, np.ndarray], factors: np.ndarray, least: float):
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each_row(batches):
-            context, lower, seen = _numbers(row["context"]), _numbers(row["lower"]), _numbers(row["seen"], np.int64)
+            context, lower, seen = _ngrams_of(row, lower_probs)
             probs, often = _probabilities(context, seen, common, factors), seen >= least
             yield pa.RecordBatch.from_arrays([_signed(context[often]), _signed(lower[often]), pa.array(seen[often]), pa.array(probs[often])], ["context", "lower", "seen", "prob"])
 
@@ -402,7 +435,7 @@ _FACTS = "row long, doc_id long, n_tokens long, n_rare long, frequent_score doub
 
 def _ask(broadcast, level: Level, order: int):
     """A row for each text, and its n-grams that aren't at hand, packed for the buckets that know them."""
-    common, buckets = level.common, level.buckets
+    common, buckets, level_probs = level.common, level.buckets, level.lower_probs
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, ngrams = broadcast.value
@@ -426,7 +459,7 @@ def _ask(broadcast, level: Level, order: int):
             in_order, places = _deal(keys[f"context{order}"], keys[f"lower{order}"], common)
             found, starts = _bucket_starts(places, buckets)
             nothing = [pa.nulls(len(found), f.type) for f in facts[2:]]
-            packed = [_packed(x[in_order], starts) for x in (docs, *keys.values())]
+            packed = [_packed(docs[in_order], starts), *(_coded(key[in_order], starts, level_probs.value[0]) for key in keys.values())]
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), row)), *nothing, *packed], names)
             row += block.num_rows
 
@@ -435,18 +468,18 @@ def _ask(broadcast, level: Level, order: int):
 
 def _answer(level: Level, keys: list[str]):
     """Sum the scores of the n-grams that a bucket has; the others keep their keys."""
-    common, factors = level.common, level.factors
+    common, factors, lower_probs = level.common, level.factors, level.lower_probs
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         facts = asked.filter(pc.is_null(asked["docs"])).drop(["bucket", "docs", *keys])
         asked = asked.filter(pc.is_valid(asked["docs"]))
         docs = [np.frombuffer(d, np.uint16) for d in asked["docs"].to_pylist()]
         rows = np.repeat(asked["row"].to_numpy(), [len(d) for d in docs]) + np.concatenate([*docs, np.empty(0, np.int64)]).astype(np.int64)
-        wanted = {k: _numbers(asked[k]) for k in keys}
+        wanted = {k: _decoded(asked[k], lower_probs.value[0]) for k in keys}
         table = np.empty(0, np.uint64), np.empty(0)
         if known.num_rows:
-            context, lower = _numbers(known["context"]), _numbers(known["lower"])
-            table = _in_order(_pairs(context, lower), np.log10(_probabilities(context, _numbers(known["seen"], np.int64), common, factors)))
+            context, lower, seen = _ngrams_of(known, lower_probs)
+            table = _in_order(_pairs(context, lower), np.log10(_probabilities(context, seen, common, factors)))
         scores, there = _values(table, _pairs(wanted[keys[-2]], wanted[keys[-1]]))
         found, at = np.unique(rows[there], return_inverse=True)
         sums = pa.table({"row": found, "score": np.bincount(at, scores[there], len(found)).astype(float)})
