@@ -153,7 +153,7 @@ def _next_write_number(spark: SparkSession, path: str) -> int:
     return max(numbers) + 1 if numbers else 0
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
@@ -162,7 +162,7 @@ def _folder_batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A finished micro-batch is left alone when it is replayed: new file names
         # would be new messages to streams that have read the old ones.
-        if not _exists(batch.sparkSession, f"{path}/batch={batch_id:012d}/_SUCCESS"):
+        if not path_exists(batch.sparkSession, f"{path}/batch={batch_id:012d}/_SUCCESS"):
             with_log_columns(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
     return write
