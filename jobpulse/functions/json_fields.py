@@ -72,10 +72,18 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _is_string(raw: Column, key: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$.{key}", "variant")) == "STRING"
+
+
 def _is_text_or_number(raw: Column, parsed: Column, key: str) -> Column:
     """False where the value is a boolean, an array or an object, which are parsed to their JSON text."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), f"$.{key}", "variant"))
-    return F.when(parsed.rlike(r"^(true\z|false\z|\[|\{)"), kind == "STRING").otherwise(True)
+    return F.when(parsed.rlike(r"^(true\z|false\z|\[|\{)"), _is_string(raw, key)).otherwise(True)
+
+
+def is_json_string(raw: Column, text: Column, key: str) -> Column:
+    """Whether a text field of ``with_json_fields`` was sent as a string, not as a number."""
+    return F.when(text.rlike(r"^-?[0-9]"), _is_string(raw, key)).otherwise(text.isNotNull())
 
 
 def with_json_fields(

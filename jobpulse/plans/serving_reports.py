@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpulse.operators import imputation, reports, serving
+from jobpulse.operators import imputation, phrases, reports, serving
 from jobpulse.settings import RETENTION_DAYS, iso_utc_to_ms, use_utc
 from jobpulse.sources.tables import read_table
 
@@ -154,6 +154,11 @@ def reposted_jobs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reposted_jobs_report(_serving(spark, tables_dir))
 
 
+def job_phrase_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand and pay per week and two-word phrase of the subject, such as a job title."""
+    return phrases.job_phrase_trend(_serving(spark, tables_dir))
+
+
 def impute_missing_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every posting with its salary, estimated from similar postings where it states none."""
     return imputation.impute_missing_salaries(_serving(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from jobpulse.operators import imputation, reports, serving
+from jobpulse.operators import imputation, phrases, reports, serving
 from jobpulse.plans import serving_reports as jobs
 from tests.oracle import assert_matches
 
@@ -29,6 +29,7 @@ CASES = [
     (jobs.repeated_publication_report, reports.REPEATED_PUBLICATION_REPORT_SQL, None),
     (jobs.latest_posting_per_list, reports.LATEST_POSTING_PER_LIST_SQL, ["list_id", "rows", "latest_ts", "ad_id"]),
     (jobs.company_postings_summary, reports.COMPANY_POSTINGS_SUMMARY_SQL, None),
+    (jobs.job_phrase_trend, phrases.JOB_PHRASE_TREND_SQL, None),
     (jobs.impute_missing_salaries, imputation.IMPUTE_MISSING_SALARIES_SQL, None),
 ]
 
