@@ -25,7 +25,7 @@ LEAST_SHARE = 1e-6
 LEAST_KEY_SHARE = 1e-5
 
 #: Tokens of the texts learnt from for each bucket of n-grams.
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
 
 #: Counts up to this one are discounted.
 MOST_DISCOUNTED = 5
