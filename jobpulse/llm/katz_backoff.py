@@ -37,7 +37,7 @@ SMOOTHING = 0.1
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 _PAIR = np.uint64(0x9FB21C651E98DF25)
-_BLOCK = 8_000_000
+_BLOCK = 4_000_000
 _MOST_ROWS = 1 << 16
 _UNKNOWN = np.uint32(2**32 - 1)
 
