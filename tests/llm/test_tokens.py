@@ -135,6 +135,12 @@ def test_scores_do_not_depend_on_what_is_broadcast(odd_docs, monkeypatch, order)
     assert scores() == pytest.approx(expected)
 
 
+def test_ngrams_take_little_room(odd_docs):
+    level = fit(odd_docs).levels[0]
+    size = level.ngrams.agg(F.sum(F.octet_length("context") + F.octet_length("lower") + F.octet_length("seen"))).first()[0]
+    assert size < 8 * level.rows().count()
+
+
 def test_context_helps_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     scores = score_texts(docs.where("doc_id % 10 = 0"), docs.where("doc_id % 10 != 0"))
